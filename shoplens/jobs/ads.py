@@ -108,11 +108,6 @@ CLICK_CAP_WARNINGS_SQL = f"""
 WITH {_NUMBERED}
 SELECT user_id, day, ad_id, {_TS} AS ts, 'Click over 100 times today.' AS msg FROM numbered WHERE n = 102"""
 
-WRITE_RESULTS_SQL = f"""
-WITH {_NUMBERED}
-SELECT user_id, day, ad_id, {_TS} AS ts, 'Click over 100 times today.' AS msg, 'black list' AS label
-FROM numbered WHERE n = 102"""
-
 CLICK_CAP_WARNINGS_PER_AD_SQL = f"""
 WITH numbered AS (
   SELECT *, CAST({_TS} AS DATE) AS day,

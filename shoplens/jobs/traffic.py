@@ -101,6 +101,11 @@ def hot_items_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.hot_items_daily(page_view_log(spark, data_dir))
 
 
+def approx_hot_items_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated top 10 items per UTC day from bounded-memory summaries."""
+    return plan.approx_hot_items_daily(page_view_log(spark, data_dir))
+
+
 def behavior_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clickstream rows per UTC hour and behavior text."""
     return plan.behavior_counts_hourly(behavior_log(spark, data_dir))

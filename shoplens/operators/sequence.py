@@ -52,8 +52,8 @@ def with_previous(
         F.when(F.col("_first"), F.col(f"_p_{c}")).otherwise(F.col(prefix + c)).alias(prefix + c)
         for c in carry
     ]
-    rest = [c for c in joined.columns if c not in {prefix + c for c in carry} and not c.startswith("_")]
-    return joined.select(*rest, *fixed)
+    helpers = {"_b", "_first", "_last", *(prefix + c for c in carry), *(f"_p_{c}" for c in carry)}
+    return joined.select(*[c for c in df.columns if c not in helpers], *fixed)
 
 
 def carry_forward_max(
@@ -75,5 +75,4 @@ def carry_forward_max(
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, "_b", F.max("_bmax").over(earlier).alias("_carry"))
     joined = b.join(per_bucket, [*keys, "_b"], "left")
-    rest = [c for c in joined.columns if not c.startswith("_")]
-    return joined.select(*rest, F.coalesce("_local", "_carry").alias(out))
+    return joined.select(*df.columns, F.coalesce("_local", "_carry").alias(out))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bitmap import DEFAULT_BITS, bitmap_offset
 from ..functions.time import floor_div, micros, to_micros, utc_day, utc_text
+from ..operators.sketches import frequent_items
 from ..operators.topk import top_n
 from ..operators.windows import sliding_counts, tumbling_agg
 
@@ -219,6 +220,21 @@ def hot_items_daily(views: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("day", "rank", "item_id", "views")
 
 
+def approx_hot_items_daily(views: DataFrame, n: int = 10, capacity: int = 1000) -> DataFrame:
+    """Top ``n`` items per UTC day from bounded-memory frequent-item summaries:
+    day, rank, item_id, views_estimate.  Estimates undercount by at most
+    1 / (capacity + 1) of the day's views."""
+    days = views.select(F.unix_date(utc_day("ts")).alias("_day"), "item_id")
+    estimates = frequent_items(days, "_day", "item_id", capacity)
+    ranked = top_n(estimates, ["_day"], [F.desc("estimate"), F.asc("item_id")], n)
+    return ranked.select(
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+        "rank",
+        "item_id",
+        F.col("estimate").alias("views_estimate"),
+    )
+
+
 def behavior_counts_hourly(clicks: DataFrame, size_s: float = HOUR) -> DataFrame:
     """Rows per tumbling window and behavior text as is (NULL is a group)."""
     return tumbling_agg(clicks, ["behavior"], {"events": F.count(F.lit(1))}, size_s)

@@ -42,43 +42,52 @@ class LogSpec:
         return F.timestamp_millis(raw) if self.epoch_unit == "ms" else F.timestamp_seconds(raw)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(),
+          "TIMESTAMP": T.TimestampType(), "DATE": T.DateType(), "BOOLEAN": T.BooleanType()}
+
+
+def schema_of(columns: str) -> T.StructType:
+    """A schema from "name TYPE, ..." text with the simple types used here."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()], True))
+    return T.StructType(fields)
 
 
 BEHAVIOR_LOG = LogSpec(
     "user_behavior",
-    _schema("user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, epoch_s BIGINT"),
+    schema_of("user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, epoch_s BIGINT"),
     "epoch_s",
     "s",
 )
 MARKETING_LOG = LogSpec(
     "marketing_events",
-    _schema("user_id STRING, behavior STRING, channel STRING, epoch_ms BIGINT"),
+    schema_of("user_id STRING, behavior STRING, channel STRING, epoch_ms BIGINT"),
     "epoch_ms",
     "ms",
 )
 AD_CLICK_LOG = LogSpec(
     "ad_clicks",
-    _schema("user_id BIGINT, ad_id BIGINT, province STRING, city STRING, epoch_s BIGINT"),
+    schema_of("user_id BIGINT, ad_id BIGINT, province STRING, city STRING, epoch_s BIGINT"),
     "epoch_s",
     "s",
 )
 LOGIN_LOG = LogSpec(
     "login_events",
-    _schema("user_id BIGINT, ip STRING, event_type STRING, epoch_s BIGINT"),
+    schema_of("user_id BIGINT, ip STRING, event_type STRING, epoch_s BIGINT"),
     "epoch_s",
     "s",
 )
 ORDER_LOG = LogSpec(
     "order_events",
-    _schema("order_id BIGINT, event_type STRING, tx_id STRING, epoch_s BIGINT"),
+    schema_of("order_id BIGINT, event_type STRING, tx_id STRING, epoch_s BIGINT"),
     "epoch_s",
     "s",
 )
 RECEIPT_LOG = LogSpec(
     "receipts",
-    _schema("tx_id STRING, pay_channel STRING, epoch_s BIGINT"),
+    schema_of("tx_id STRING, pay_channel STRING, epoch_s BIGINT"),
     "epoch_s",
     "s",
 )
