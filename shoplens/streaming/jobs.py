@@ -14,14 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.topk import top_n
 from ..plans import marketing, traffic
+from ..plans.orders import payment_events
+from ..plans.reconcile import MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT
 from ..sources.logs import (
     AD_CLICK_LOG,
     BEHAVIOR_LOG,
+    LOGIN_LOG,
     MARKETING_LOG,
+    ORDER_LOG,
+    RECEIPT_LOG,
     read_log_stream,
 )
 from ..sources.sinks import with_utc_day
-from . import counts, runner
+from . import counts, detectors, runner
 
 HOUR = 3600
 
@@ -120,3 +125,95 @@ def start_behavior_log_ingest(spark: SparkSession, source: str, table_dir: str,
     """Append the clickstream, every row once, to a table partitioned by UTC day."""
     rows = with_utc_day(read_log_stream(spark, BEHAVIOR_LOG, source))
     return runner.to_parquet(rows, table_dir, checkpoint, partition_by=["day"], trigger=trigger)
+
+
+# -- keyed detectors ----------------------------------------------------------
+
+
+def start_login_fail_pairs(spark: SparkSession, source: str, out_dir: str, checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Consecutive failed logins within 2 s, tolerating 3 s of disorder."""
+    events = read_log_stream(spark, LOGIN_LOG, source)
+    return runner.to_parquet(detectors.login_fail_pairs(events), out_dir, checkpoint, trigger=trigger)
+
+
+def start_login_fail_bursts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Failed-login bursts, tolerating 3 s of disorder."""
+    events = read_log_stream(spark, LOGIN_LOG, source)
+    return runner.to_parquet(detectors.login_fail_bursts(events), out_dir, checkpoint, trigger=trigger)
+
+
+def start_order_timeout_pattern(spark: SparkSession, source: str, out_dir: str, checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Paid and timed-out creations, written to ``outcome=paid`` and ``outcome=timeout``."""
+    orders = read_log_stream(spark, ORDER_LOG, source)
+    return runner.to_parquet(detectors.order_timeout_pattern(orders), out_dir, checkpoint, partition_by=["outcome"], trigger=trigger)
+
+
+def start_order_pay_status(spark: SparkSession, source: str, out_dir: str, checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Order status rows, written to ``output=main`` and ``output=side``."""
+    orders = read_log_stream(spark, ORDER_LOG, source)
+    return runner.to_parquet(detectors.order_pay_status(orders), out_dir, checkpoint, partition_by=["output"], trigger=trigger)
+
+
+def start_click_cap_warnings(spark: SparkSession, source: str, out_dir: str, checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Click-cap warnings, one per user and UTC day."""
+    clicks = read_log_stream(spark, AD_CLICK_LOG, source)
+    return runner.to_parquet(detectors.click_cap_warnings(clicks), out_dir, checkpoint, trigger=trigger)
+
+
+def start_ad_clicks_with_blacklist(
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, trigger="availableNow"
+) -> list[StreamingQuery]:
+    """The screening job as two queries over one source: province counts of
+    the forwarded clicks under ``<out_dir>/result list`` and warnings under
+    ``<out_dir>/black list``, each with its own checkpoint."""
+    clicks = read_log_stream(spark, AD_CLICK_LOG, source)
+    counted = ad_clicks_by_province(clicks).withColumn("label", F.lit("result list"))
+    warnings = detectors.click_cap_warnings(read_log_stream(spark, AD_CLICK_LOG, source)).withColumn(
+        "label", F.lit("black list")
+    )
+    return [
+        runner.to_parquet(counted, f"{out_dir}/result list", f"{checkpoint}/result list", trigger=trigger),
+        runner.to_parquet(warnings, f"{out_dir}/black list", f"{checkpoint}/black list", trigger=trigger),
+    ]
+
+
+# -- reconciliation -------------------------------------------------------------
+
+
+def reconcile_stream(orders: DataFrame, receipts: DataFrame, before_s: float = 3, after_s: float = 5, delay_s: float = 3) -> DataFrame:
+    """Stream-stream band join of payments and receipts (full outer).  Each
+    side keeps a row only until the other side's watermark passes its band;
+    unmatched rows are emitted then."""
+    pays = payment_events(orders).select(
+        F.col("tx_id").alias("p_tx"), "order_id", F.col("ts").alias("pay_ts")
+    ).withWatermark("pay_ts", f"{int(delay_s)} seconds")
+    recs = receipts.select(
+        F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts")
+    ).withWatermark("receipt_ts", f"{int(delay_s)} seconds")
+    cond = (
+        (F.col("p_tx") == F.col("r_tx"))
+        & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr(f"INTERVAL {int(before_s)} SECONDS"))
+        & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {int(after_s)} SECONDS"))
+    )
+    joined = pays.join(recs, cond, "full_outer")
+    outcome = (
+        F.when(F.col("p_tx").isNotNull() & F.col("r_tx").isNotNull(), F.lit(MATCHED))
+        .when(F.col("p_tx").isNotNull(), F.lit(UNMATCHED_PAY))
+        .otherwise(F.lit(UNMATCHED_RECEIPT))
+    )
+    return joined.select(
+        outcome.alias("outcome"),
+        F.coalesce("p_tx", "r_tx").alias("tx_id"),
+        "order_id",
+        "pay_ts",
+        "receipt_ts",
+        "pay_channel",
+    )
+
+
+def start_order_receipt_match(
+    spark: SparkSession, order_source: str, receipt_source: str, out_dir: str, checkpoint: str, trigger="availableNow"
+) -> StreamingQuery:
+    """Reconciliation of two streams, written to one folder per outcome."""
+    result = reconcile_stream(read_log_stream(spark, ORDER_LOG, order_source), read_log_stream(spark, RECEIPT_LOG, receipt_source))
+    return runner.to_parquet(result, out_dir, checkpoint, partition_by=["outcome"], trigger=trigger)
