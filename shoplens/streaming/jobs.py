@@ -25,6 +25,7 @@ from ..sources.logs import (
     RECEIPT_LOG,
     read_log_stream,
 )
+from ..sources.logs import schema_of
 from ..sources.sinks import with_utc_day
 from . import counts, detectors, runner
 
@@ -217,3 +218,83 @@ def start_order_receipt_match(
     """Reconciliation of two streams, written to one folder per outcome."""
     result = reconcile_stream(read_log_stream(spark, ORDER_LOG, order_source), read_log_stream(spark, RECEIPT_LOG, receipt_source))
     return runner.to_parquet(result, out_dir, checkpoint, partition_by=["outcome"], trigger=trigger)
+
+
+# -- screened clicks: a detector stage feeding a counting stage ---------------
+
+FORWARDED_CLICKS = "user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts TIMESTAMP"
+
+
+def start_click_screen(spark: SparkSession, source: str, forwarded_dir: str, checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Stage 1: write the clicks the daily cap lets through, one folder per
+    micro-batch under ``forwarded_dir`` (replayed batches overwrite their own)."""
+    kept = detectors.click_cap_screen(read_log_stream(spark, AD_CLICK_LOG, source))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        runner.write_batch(batch, forwarded_dir, batch_id)
+
+    return runner.to_batches(kept, write, checkpoint, trigger=trigger)
+
+
+def start_screened_counts(spark: SparkSession, forwarded_dir: str, out_dir: str, checkpoint: str, trigger="availableNow") -> StreamingQuery:
+    """Stage 2: province counts in 1 hour windows sliding by 5 seconds over the forwarded clicks."""
+    forwarded = (
+        spark.readStream.schema(schema_of(FORWARDED_CLICKS))
+        .option("recursiveFileLookup", "true")
+        .parquet(forwarded_dir)
+    )
+    return runner.to_parquet(ad_clicks_by_province(forwarded), out_dir, checkpoint, trigger=trigger)
+
+
+# -- live leaderboards ---------------------------------------------------------
+
+
+def start_hot_items_live(
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, n: int = 3, lateness_s: float = 60,
+    trigger="availableNow",
+) -> StreamingQuery:
+    """Publish a revised top-``n`` leaderboard for every window whose counts a
+    micro-batch changed, including changes by views up to ``lateness_s`` late.
+
+    Counts run in update mode.  An item whose count did not change and that
+    was not on a window's previous leaderboard cannot overtake it, so the
+    revised leaderboard is the top ``n`` of the previous one and the updated
+    items.  Leaderboards are written per batch as ``version`` rows; the
+    latest version of a window is its current ranking."""
+    views = traffic.page_view_rows(read_log_stream(spark, BEHAVIOR_LOG, source))
+    size, slide = HOUR, 300
+    first_end = (F.floor(F.unix_micros("ts") / (slide * 1_000_000)) + 1) * (slide * 1_000_000)
+    ends = views.select(
+        "item_id",
+        F.explode(
+            F.sequence(F.timestamp_micros(first_end), F.timestamp_micros(first_end + (size - slide) * 1_000_000),
+                       F.expr(f"INTERVAL {slide} SECONDS"))
+        ).alias("window_end"),
+    ).withWatermark("window_end", f"{size + int(lateness_s)} seconds")
+    updates = ends.groupBy("window_end", "item_id").agg(F.count(F.lit(1)).alias("views"))
+    boards = f"{out_dir}/leaderboards"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        touched = batch.select("window_end").distinct()
+        candidates = batch.select("window_end", "item_id", "views")
+        try:
+            history = session.read.parquet(boards).where(F.col("version") < batch_id)
+        except Exception:  # first publication: no earlier leaderboards
+            history = None
+        if history is not None:
+            latest = history.join(touched, "window_end", "left_semi").groupBy("window_end").agg(
+                F.max("version").alias("version")
+            )
+            previous = history.join(latest, ["window_end", "version"]).select("window_end", "item_id", "views")
+            candidates = candidates.unionByName(previous).groupBy("window_end", "item_id").agg(
+                F.max("views").alias("views")
+            )
+        ranked = top_n(candidates, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
+        out = ranked.select(
+            F.timestamp_micros(F.unix_micros("window_end") - size * 1_000_000).alias("window_start"),
+            "window_end", "rank", "item_id", "views", F.lit(batch_id).cast("long").alias("version"),
+        )
+        runner.write_batch(out, boards, batch_id)
+
+    return runner.to_batches(updates, publish, checkpoint, output_mode="update", trigger=trigger)
