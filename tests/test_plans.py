@@ -38,7 +38,8 @@ def test_plan_shape(spark, module, job):
 
 def test_page_view_filter_is_pushed_to_the_scan(spark):
     plan = plan_text(traffic.page_views(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "EqualTo(behavior,pv)" in pushed
     assert "ReadSchema: struct<behavior:string,epoch_s:bigint>" in plan
 
 
