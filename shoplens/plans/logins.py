@@ -14,14 +14,14 @@ fold only ever spans a *piece*: a run of failures with no gap above the
 horizon, plus the event that ends it.  A piece starts at a failure whose
 predecessor is missing, is not a failure, or lies more than the horizon
 before it; nothing before that point can affect what follows.  Pieces are
-found with bucketed window functions, and only pieces with two or more
-failures are folded, one pandas call per piece.
+found with bucketed window functions; each piece with two or more failures
+is gathered as one sorted array and folded with a higher-order function,
+so the whole detector runs in the JVM.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import micros, to_micros, utc_day
@@ -83,43 +83,47 @@ def login_fail_pairs_by_ip(events: DataFrame, horizon_s: float = HORIZON_S) -> D
     )
 
 
-PIECE_BURSTS_SCHEMA = "user_id long, first_us long, last_us long, fails long"
-
-
-def _fold_piece(horizon_us: int):
-    """Fold one piece (its rows as ``_us`` microseconds and ``_rank`` 0 for a
-    failure) into the bursts it reports."""
-
-    def fold(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values(["_us", "_rank"], kind="stable")
-        out = []
-        anchor = None
-        n = first = last = 0
-        for us, is_fail in zip(piece["_us"].to_numpy(), piece["_rank"].to_numpy() == 0):
-            if anchor is not None and us > anchor + horizon_us:
-                if n >= 2:
-                    out.append((first, last, n))
-                anchor = None
-            if is_fail:
-                if anchor is None:
-                    anchor, n, first, last = us, 1, us, us
-                else:
-                    n, last = n + 1, us
-            elif anchor is not None:
-                anchor = None  # any other event inside the burst cancels it
-        if anchor is not None and n >= 2:
-            out.append((first, last, n))
-        cols = list(zip(*out)) if out else [(), (), ()]
-        return pd.DataFrame(
-            {
-                "user_id": pd.Series([piece["user_id"].iloc[0]] * len(out), dtype="int64"),
-                "first_us": pd.Series(cols[0], dtype="int64"),
-                "last_us": pd.Series(cols[1], dtype="int64"),
-                "fails": pd.Series(cols[2], dtype="int64"),
-            }
+def _fold_bursts(events, horizon_us: int):
+    """Fold a piece's events, sorted by (time, failures first), into its bursts.
+
+    The accumulator holds the open burst (anchor, count, first, last) and the
+    bursts closed so far; an event past the deadline closes the open burst,
+    a failure opens or joins one, any other event cancels it."""
+
+    def burst(acc):
+        return F.struct(acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n"))
+
+    def closes(acc, x):
+        return acc["anchor"].isNotNull() & (x["us"] > acc["anchor"] + F.lit(horizon_us))
+
+    def step(acc, x):
+        closing = closes(acc, x)
+        kept = F.when(closing & (acc["n"] >= 2), F.concat(acc["out"], F.array(burst(acc)))).otherwise(acc["out"])
+        still_open = acc["anchor"].isNotNull() & ~closing
+        is_fail = x["rank"] == 0
+        null_long = F.lit(None).cast("long")
+        return F.struct(
+            F.when(is_fail & still_open, acc["anchor"]).when(is_fail, x["us"]).otherwise(null_long).alias("anchor"),
+            F.when(is_fail & still_open, acc["n"] + 1).when(is_fail, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")).alias("n"),
+            F.when(is_fail & still_open, acc["first"]).when(is_fail, x["us"]).otherwise(null_long).alias("first"),
+            F.when(is_fail, x["us"]).otherwise(null_long).alias("last"),
+            kept.alias("out"),
         )
 
-    return fold
+    def finish(acc):
+        return F.when(acc["anchor"].isNotNull() & (acc["n"] >= 2), F.concat(acc["out"], F.array(burst(acc)))).otherwise(
+            acc["out"]
+        )
+
+    empty = F.array().cast("array<struct<first:bigint,last:bigint,n:bigint>>")
+    start = F.struct(
+        F.lit(None).cast("long").alias("anchor"),
+        F.lit(0).cast("long").alias("n"),
+        F.lit(None).cast("long").alias("first"),
+        F.lit(None).cast("long").alias("last"),
+        empty.alias("out"),
+    )
+    return F.aggregate(events, start, step, finish)
 
 
 def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S) -> DataFrame:
@@ -146,17 +150,19 @@ def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S) -> DataFr
         micros("ts").alias("_us"),
         _failures_first().alias("_rank"),
     )
-    with_count = relevant.withColumn(
-        "_fails", F.sum(F.when(F.col("_rank") == 0, 1).otherwise(0)).over(Window.partitionBy("user_id", "piece"))
+    per_piece = relevant.groupBy("user_id", "piece").agg(
+        F.count_if(F.col("_rank") == 0).alias("_fails"),
+        F.sort_array(F.collect_list(F.struct(F.col("_us").alias("us"), F.col("_rank").alias("rank")))).alias("_events"),
+    )
+    folded = per_piece.where(F.col("_fails") >= 2).select(
+        "user_id", F.explode(_fold_bursts(F.col("_events"), horizon)).alias("_b")
     )
-    candidates = with_count.where(F.col("_fails") >= 2).drop("_fails")
-    bursts = candidates.groupBy("user_id", "piece").applyInPandas(_fold_piece(horizon), PIECE_BURSTS_SCHEMA)
     prefix, suffix = BURST_TEXT.split("{n}")
-    return bursts.select(
+    return folded.select(
         "user_id",
-        F.timestamp_micros("first_us").alias("first_fail_ts"),
-        F.timestamp_micros("last_us").alias("last_fail_ts"),
-        "fails",
+        F.timestamp_micros("_b.first").alias("first_fail_ts"),
+        F.timestamp_micros("_b.last").alias("last_fail_ts"),
+        F.col("_b.n").alias("fails"),
         F.concat(
             F.lit(prefix.format(horizon=_fmt_seconds(horizon_s))), F.col("fails").cast("string"), F.lit(suffix)
         ).alias("msg"),
