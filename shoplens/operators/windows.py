@@ -37,10 +37,6 @@ from ..functions.time import floor_div, micros, to_micros
 PANES_MAX_OVERLAP = 48
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys], F.lit(True))
-
-
 def slice_counts(df: DataFrame, keys: list[str], slide_us: int, ts: str = "ts") -> DataFrame:
     """Row counts per key and slice number ``floor(ts / slide)``."""
     return (
@@ -83,11 +79,13 @@ def _prefix_sums(slices: DataFrame, keys: list[str], k: int, block: int) -> Data
         F.sum("_d").over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_v"),
         F.lead("_e").over(local_w).alias("_next"),
     )
-    # One row per key and block: its net change and its first change point.
+    # One row per key and block: its net change (the running total at its
+    # last change point) and its first change point.  Taken from the scan
+    # above, so the change points are computed once.
     blocks_w = Window.partitionBy(*keys).orderBy("_blk")
     blocks = (
-        change.groupBy(*keys, "_blk")
-        .agg(F.sum("_d").alias("_tot"), F.min("_e").alias("_first"))
+        local.groupBy(*keys, "_blk")
+        .agg(F.max_by("_v", "_e").alias("_tot"), F.min("_e").alias("_first"))
         .select(
             *[F.col(c).alias(f"_b_{c}") for c in keys],
             F.col("_blk").alias("_b_blk"),
