@@ -134,17 +134,18 @@ def bitmap_running_visitors(
         floor_div(micros("ts"), size).alias("_win"),
         micros("ts").alias("_us"),
     )
-    # Each offset's first (ts, user_id) in its window.
+    # Each offset's first (ts, user_id) in its window marks one new visitor
+    # there; one aggregation over the marks and all view keys yields every
+    # distinct (window, ts, user_id) with the number of offsets it adds.
     firsts = (
         v.groupBy("_win", "offset")
         .agg(F.min(F.struct("_us", "user_id")).alias("_f"))
-        .groupBy("_win", F.col("_f._us").alias("_us"), F.col("_f.user_id").alias("user_id"))
-        .agg(F.count(F.lit(1)).alias("_new"))
+        .select("_win", F.col("_f._us").alias("_us"), F.col("_f.user_id").alias("user_id"), F.lit(1).alias("_new"))
+    )
+    marks = v.select("_win", "_us", "user_id", F.lit(0).alias("_new")).unionByName(firsts)
+    marked = marks.groupBy("_win", "_us", "user_id").agg(F.sum("_new").alias("_new")).withColumn(
+        "_sub", floor_div(F.col("_us"), sub)
     )
-    keys = v.select("_win", "_us", "user_id").distinct()
-    marked = keys.join(firsts, ["_win", "_us", "user_id"], "left").withColumn(
-        "_new", F.coalesce("_new", F.lit(0))
-    ).withColumn("_sub", floor_div(F.col("_us"), sub))
     within = Window.partitionBy("_win", "_sub").orderBy("_us", "user_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
