@@ -63,6 +63,11 @@ def ad_clicks_with_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def ad_click_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, users, provinces and cities per ad and UTC day."""
+    return plan.ad_click_city_spread(ad_click_log(spark, data_dir))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _TS = "make_timestamp(epoch_s * 1000000)"
@@ -119,3 +124,8 @@ SELECT user_id, ad_id, day, {_TS} AS ts, 'Click over 100 times today.' AS msg FR
 SCREENED_AD_CLICKS_SQL = f"""
 WITH {_NUMBERED}, kept AS (SELECT * FROM numbered WHERE n < 102)
 """ + _PROVINCE_COUNTS.format(source="kept")
+
+AD_CLICK_CITY_SPREAD_SQL = f"""
+SELECT ad_id, CAST({_TS} AS DATE) AS day, count(*) AS clicks, count(DISTINCT user_id) AS users,
+       count(DISTINCT province) AS provinces, count(DISTINCT city) AS cities
+FROM ad_clicks GROUP BY ALL"""

@@ -42,6 +42,12 @@ def login_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.login_outcomes_hourly(login_log(spark, data_dir))
 
 
+def login_burst_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct client addresses behind each failed-login burst."""
+    events = login_log(spark, data_dir)
+    return plan.login_burst_sources(events, plan.login_fail_bursts(events))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _TS = "make_timestamp({} * 1000000)"
@@ -116,3 +122,10 @@ SELECT make_timestamp((epoch_s // 3600) * 3600 * 1000000) AS window_start,
        count(DISTINCT user_id) FILTER (WHERE event_type = 'fail') AS failing_users,
        count(DISTINCT ip) FILTER (WHERE event_type = 'fail') AS failing_ips
 FROM login_events GROUP BY ALL"""
+
+LOGIN_BURST_SOURCES_SQL = _BURSTS + f"""
+SELECT b.user_id, {_TS.format('b.first_s')} AS first_fail_ts, {_TS.format('b.last_s')} AS last_fail_ts,
+       CAST(b.fails AS BIGINT) AS fails, count(DISTINCT l.ip) AS ips
+FROM bursts b LEFT JOIN login_events l
+  ON l.user_id = b.user_id AND l.event_type = 'fail' AND l.epoch_s BETWEEN b.first_s AND b.last_s
+GROUP BY ALL"""

@@ -42,6 +42,11 @@ def approx_channel_unique_users(spark: SparkSession, data_dir: str) -> DataFrame
     return plan.approx_channel_unique_users(marketing_log(spark, data_dir))
 
 
+def channel_conversion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browses, clicks, purchases and purchase rate per UTC hour and channel."""
+    return plan.channel_conversion_hourly(marketing_log(spark, data_dir))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _USED = """used AS (
@@ -76,3 +81,14 @@ FROM sliding GROUP BY end_ms"""
 CHANNEL_UNIQUE_USERS_SQL = f"""
 WITH {_USED}
 SELECT {_HOUR}, channel, count(DISTINCT user_id) AS users, count(*) AS events FROM used GROUP BY ALL"""
+
+CHANNEL_CONVERSION_HOURLY_SQL = f"""
+WITH {_USED}
+SELECT {_HOUR}, channel,
+       count(*) FILTER (WHERE behavior = 'BROWSE') AS browses,
+       count(*) FILTER (WHERE behavior = 'CLICK') AS clicks,
+       count(*) FILTER (WHERE behavior = 'PURCHASE') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'BROWSE') > 0
+            THEN count(*) FILTER (WHERE behavior = 'PURCHASE') / count(*) FILTER (WHERE behavior = 'BROWSE') END
+         AS purchase_rate
+FROM used GROUP BY ALL"""

@@ -193,3 +193,27 @@ def login_outcomes_hourly(events: DataFrame, size_s: float = HOUR) -> DataFrame:
         },
         size_s,
     )
+
+
+def login_burst_sources(events: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Per burst, the client addresses its failures came from: user_id,
+    first_fail_ts, last_fail_ts, fails, ips (distinct non-NULL addresses among
+    the user's failures from the first to the last failure of the burst).
+
+    A burst spans at most the horizon, so each burst is expanded to its few
+    seconds and joined to the failures on (user, second); no join group is
+    larger than one user's failures in one second."""
+    spans = bursts.select(
+        "user_id", "first_fail_ts", "last_fail_ts", "fails",
+        F.explode(F.sequence(F.unix_seconds("first_fail_ts"), F.unix_seconds("last_fail_ts"))).alias("_sec"),
+    )
+    fails = events.where(F.col("event_type") == FAIL).select(
+        F.col("user_id").alias("_u"), F.unix_seconds("ts").alias("_s"), F.col("ts").alias("_ts"), "ip"
+    )
+    joined = spans.join(
+        fails,
+        (spans["user_id"] == fails["_u"]) & (spans["_sec"] == fails["_s"])
+        & (fails["_ts"] >= spans["first_fail_ts"]) & (fails["_ts"] <= spans["last_fail_ts"]),
+        "left",
+    )
+    return joined.groupBy("user_id", "first_fail_ts", "last_fail_ts", "fails").agg(F.count_distinct("ip").alias("ips"))

@@ -56,3 +56,23 @@ def approx_channel_unique_users(events: DataFrame, size_s: float = HOUR, rsd: fl
         {"users_estimate": F.approx_count_distinct("user_id", rsd)},
         size_s,
     )
+
+
+BROWSE, CLICK, PURCHASE = "BROWSE", "CLICK", "PURCHASE"
+
+
+def channel_conversion_hourly(events: DataFrame, size_s: float = HOUR) -> DataFrame:
+    """Browses, clicks and purchases per tumbling window and channel (exact
+    behavior text, uninstalls excluded), with purchases per browse (NULL
+    without browses): window_start, window_end, channel, browses, clicks,
+    purchases, purchase_rate."""
+    b = F.col("behavior")
+    counted = tumbling_agg(
+        exclude_behavior(events),
+        ["channel"],
+        {"browses": F.count_if(b == BROWSE), "clicks": F.count_if(b == CLICK), "purchases": F.count_if(b == PURCHASE)},
+        size_s,
+    )
+    return counted.withColumn(
+        "purchase_rate", F.when(F.col("browses") > 0, F.col("purchases") / F.col("browses"))
+    )
