@@ -100,24 +100,30 @@ def start_bitmap_running_visitors(
 
     Each batch writes the bucket bitmaps it changed (``<out_dir>/buckets``)
     and, for every hour it touched, the hour's count so far
-    (``<out_dir>/counts``), the sum of the latest value of each bucket."""
+    (``<out_dir>/counts``), the sum of the latest value of each bucket (a
+    bucket's count of set bits only grows, so the latest is the largest).
+    The number of touched hours per batch is small (open hours plus the
+    lateness), and it is the only thing collected to the driver."""
     views = traffic.page_view_rows(read_log_stream(spark, BEHAVIOR_LOG, source))
     updates = counts.bitmap_bucket_updates(views)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         session = batch.sparkSession
-        tagged = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        runner.write_batch(tagged, f"{out_dir}/buckets", batch_id)
-        history = session.read.parquet(f"{out_dir}/buckets")
-        touched = tagged.select("window_start").distinct()
-        latest = (
-            history.where(F.col("batch") <= batch_id)
-            .join(touched, "window_start", "left_semi")
-            .groupBy("window_start", "window_end", "bucket")
-            .agg(F.max_by("bits", "batch").alias("bits"))
+        tagged = batch.withColumn("hour", F.unix_seconds("window_start"))
+        runner.write_batch(tagged, f"{out_dir}/buckets", batch_id, partition_by=["hour"])
+        touched = [r.hour for r in tagged.select("hour").distinct().collect()]
+        if not touched:
+            return
+        # Only the touched hours are read back (partition pruning on hour),
+        # so the work per batch does not grow with the stream's history.
+        history = session.read.option("basePath", f"{out_dir}/buckets").parquet(f"{out_dir}/buckets").where(
+            F.col("hour").isin(touched) & (F.col("batch") <= batch_id)
         )
+        latest = history.groupBy("window_start", "window_end", "bucket").agg(F.max("bits").alias("bits"))
         totals = latest.groupBy("window_start", "window_end").agg(F.sum("bits").cast("long").alias("visitors"))
-        runner.write_batch(totals.withColumn("batch", F.lit(batch_id).cast("long")), f"{out_dir}/counts", batch_id)
+        runner.write_batch(totals.withColumn("version", F.lit(batch_id).cast("long")), f"{out_dir}/counts", batch_id)
 
     return runner.to_batches(updates, publish, checkpoint, output_mode="update", trigger=trigger)
 
@@ -275,11 +281,17 @@ def start_hot_items_live(
     boards = f"{out_dir}/leaderboards"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         session = batch.sparkSession
         touched = batch.select("window_end").distinct()
+        days = [r.day for r in touched.select(F.to_date("window_end").alias("day")).distinct().collect()]
         candidates = batch.select("window_end", "item_id", "views")
         try:
-            history = session.read.parquet(boards).where(F.col("version") < batch_id)
+            # only the days this batch touched (partition pruning on day)
+            history = session.read.option("basePath", boards).parquet(boards).where(
+                F.col("day").isin(days) & (F.col("version") < batch_id)
+            )
         except Exception:  # first publication: no earlier leaderboards
             history = None
         if history is not None:
@@ -294,7 +306,8 @@ def start_hot_items_live(
         out = ranked.select(
             F.timestamp_micros(F.unix_micros("window_end") - size * 1_000_000).alias("window_start"),
             "window_end", "rank", "item_id", "views", F.lit(batch_id).cast("long").alias("version"),
+            F.to_date("window_end").alias("day"),
         )
-        runner.write_batch(out, boards, batch_id)
+        runner.write_batch(out, boards, batch_id, partition_by=["day"])
 
     return runner.to_batches(updates, publish, checkpoint, output_mode="update", trigger=trigger)
