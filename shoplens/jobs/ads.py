@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import ads as plan
-from ..sources.logs import AD_CLICK_LOG, read_ad_click_log as _read, table_path
+from ..sources import sinks
+from ..sources.logs import AD_CLICK_LOG, read_ad_click_log as _read, schema_of, table_path
+
+COUNTS_SCHEMA = schema_of("window_start timestamp, window_end timestamp, province string, clicks bigint, label string")
 
 
 def ad_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +60,21 @@ def screened_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.screened_ad_clicks(ad_click_log(spark, data_dir))
 
 
-def ad_clicks_with_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screening job's main output: province counts over forwarded clicks."""
-    counts, _warnings = plan.ad_clicks_with_blacklist(ad_click_log(spark, data_dir))
-    return counts
+# Labels of the screening job's two outputs.
+WARNINGS_LABEL = "black list"
+COUNTS_LABEL = "result list"
+
+
+def ad_clicks_with_blacklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The screening job: click-cap warnings written under ``<out>/black list``
+    and province counts over the forwarded clicks under ``<out>/result list``,
+    each labelled; returns the counts read back."""
+    path = out_dir or sinks.fresh_dir(spark, "ad_clicks_with_blacklist")
+    counts, warnings = plan.ad_clicks_with_blacklist(ad_click_log(spark, data_dir))
+    sinks.write_results(warnings, f"{path}/{WARNINGS_LABEL}", WARNINGS_LABEL)
+    sinks.write_results(counts, f"{path}/{COUNTS_LABEL}", COUNTS_LABEL)
+    back = spark.read.schema(COUNTS_SCHEMA).parquet(f"{path}/{COUNTS_LABEL}")
+    return back.select("window_start", "window_end", "province", "clicks")
 
 
 def ad_click_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:

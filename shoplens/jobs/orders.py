@@ -4,12 +4,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..plans import orders as plan
 from ..plans import reconcile
 from ..sources import sinks
-from ..sources.logs import schema_of
-from ..sources.logs import ORDER_LOG, RECEIPT_LOG, read_order_log as _read_orders, read_receipt_log as _read_receipts, table_path
+from ..sources.logs import (
+    ORDER_LOG,
+    RECEIPT_LOG,
+    read_order_log as _read_orders,
+    read_receipt_log as _read_receipts,
+    schema_of,
+    table_path,
+)
 
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +42,30 @@ def payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.payment_events(order_log(spark, data_dir))
 
 
-def order_timeout_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each creation paired with the next payment within 15 minutes, or timed out."""
-    return plan.order_timeout_pattern(order_log(spark, data_dir))
+TIMEOUT_SCHEMA = schema_of("order_id bigint, create_ts timestamp, outcome string, msg string")
+STATUS_SCHEMA = schema_of("order_id bigint, msg string, output string, label string")
+# Labels of the two status outputs: paid orders, and the side cases.
+STATUS_LABELS = {plan.MAIN: "order timeout with function", plan.SIDE: "timeout"}
+
+
+def order_timeout_pattern(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each creation paired with the next payment within 15 minutes, or timed
+    out; paid and timed-out rows are written as two outputs
+    (``outcome=paid``, ``outcome=timeout``) in one pass and read back."""
+    path = out_dir or sinks.fresh_dir(spark, "order_timeout_pattern")
+    sinks.split_outcomes(plan.order_timeout_pattern(order_log(spark, data_dir)), path, "outcome")
+    return sinks.read_split(spark, path, TIMEOUT_SCHEMA, "outcome").select("order_id", "create_ts", "outcome", "msg")
 
 
-def order_pay_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid, paid late, timed out or paid without creation, per order."""
-    return plan.order_pay_status(order_log(spark, data_dir))
+def order_pay_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Paid, paid late, timed out or paid without creation, per order; main
+    and side rows are written as two labelled outputs (``output=main``,
+    ``output=side``) in one pass and read back."""
+    path = out_dir or sinks.fresh_dir(spark, "order_pay_status")
+    status = plan.order_pay_status(order_log(spark, data_dir))
+    label = F.when(F.col("output") == plan.MAIN, F.lit(STATUS_LABELS[plan.MAIN])).otherwise(F.lit(STATUS_LABELS[plan.SIDE]))
+    sinks.split_outcomes(status.withColumn("label", label), path, "output")
+    return sinks.read_split(spark, path, STATUS_SCHEMA, "output").select("order_id", "msg", "output")
 
 
 def order_timeouts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +93,17 @@ def approx_payment_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return plan.approx_payment_delay_quantiles(plan.payment_delay(order_log(spark, data_dir)))
 
 
-def order_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments and receipts matched within -3..+5 seconds, with unmatched rows."""
+def _receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.order_receipt_match(order_log(spark, data_dir), receipt_log(spark, data_dir))
 
 
+def order_receipt_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Payments and receipts matched within -3..+5 seconds, with unmatched
+    rows; matched pairs, unmatched payments and unmatched receipts are
+    written as three outputs in one pass and read back."""
+    return split_outcomes(spark, data_dir, out_dir or sinks.fresh_dir(spark, "order_receipt_match"))
+
+
 def reconcile_payments_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and receipts matched by transaction id alone."""
     return reconcile.reconcile_payments_unbounded(order_log(spark, data_dir), receipt_log(spark, data_dir))
@@ -87,12 +116,12 @@ def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched payments per pay channel and UTC hour."""
-    return reconcile.receipt_channel_counts(order_receipt_match(spark, data_dir))
+    return reconcile.receipt_channel_counts(_receipt_match(spark, data_dir))
 
 
 def reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched and unmatched rows per UTC day."""
-    return reconcile.reconciliation_daily(order_receipt_match(spark, data_dir))
+    return reconcile.reconciliation_daily(_receipt_match(spark, data_dir))
 
 
 RESULT_SCHEMA = schema_of(
@@ -103,7 +132,7 @@ RESULT_SCHEMA = schema_of(
 def split_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route the reconciliation into one folder per outcome and read them back."""
     path = out_dir or sinks.fresh_dir(spark, "split_outcomes")
-    sinks.split_outcomes(order_receipt_match(spark, data_dir), path)
+    sinks.split_outcomes(_receipt_match(spark, data_dir), path)
     back = sinks.read_split(spark, path, RESULT_SCHEMA)
     return back.select(*reconcile.RESULT_COLUMNS)
 

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import ads
 from ..sources import sinks
-from ..sources.logs import schema_of
-from ..sources.logs import BEHAVIOR_LOG, read_behavior_log
-from ..sources.logs import table_path
-from .ads import CLICK_CAP_WARNINGS_SQL, ad_click_log
-
-WARNINGS_LABEL = "black list"
-COUNTS_LABEL = "result list"
+from ..sources.logs import BEHAVIOR_LOG, read_behavior_log, schema_of, table_path
+from .ads import CLICK_CAP_WARNINGS_SQL, WARNINGS_LABEL, ad_click_log
 
 WARNING_SCHEMA = schema_of(
     "user_id bigint, day date, ad_id bigint, ts timestamp, msg string, label string"
@@ -31,14 +26,6 @@ def write_results(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.schema(WARNING_SCHEMA).parquet(path)
 
 
-def ad_clicks_with_blacklist_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The screening job with both outputs written: province counts under
-    ``<out_dir>/result list`` and warnings under ``<out_dir>/black list``."""
-    counts, warnings = ads.ad_clicks_with_blacklist(ad_click_log(spark, data_dir))
-    sinks.write_results(counts, f"{out_dir}/{COUNTS_LABEL}", COUNTS_LABEL)
-    sinks.write_results(warnings, f"{out_dir}/{WARNINGS_LABEL}", WARNINGS_LABEL)
-
-
 def behavior_log_ingest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load the clickstream into a Parquet table partitioned by UTC day and
     return the table read back; rerunning replaces the days it touches."""
