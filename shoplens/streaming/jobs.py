@@ -269,15 +269,12 @@ def start_hot_items_live(
     latest version of a window is its current ranking."""
     views = traffic.page_view_rows(read_log_stream(spark, BEHAVIOR_LOG, source))
     size, slide = HOUR, 300
-    first_end = (F.floor(F.unix_micros("ts") / (slide * 1_000_000)) + 1) * (slide * 1_000_000)
-    ends = views.select(
-        "item_id",
-        F.explode(
-            F.sequence(F.timestamp_micros(first_end), F.timestamp_micros(first_end + (size - slide) * 1_000_000),
-                       F.expr(f"INTERVAL {slide} SECONDS"))
-        ).alias("window_end"),
-    ).withWatermark("window_end", f"{size + int(lateness_s)} seconds")
-    updates = ends.groupBy("window_end", "item_id").agg(F.count(F.lit(1)).alias("views"))
+    updates = (
+        views.withWatermark("ts", f"{int(lateness_s)} seconds")
+        .groupBy(F.window("ts", f"{size} seconds", f"{slide} seconds").alias("w"), "item_id")
+        .agg(F.count(F.lit(1)).alias("views"))
+        .select(F.col("w.end").alias("window_end"), "item_id", "views")
+    )
     boards = f"{out_dir}/leaderboards"
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -45,3 +45,21 @@ def test_order_status_stream_equals_batch(spark, scratch_dir):
         return (r.order_id, r.msg, r.output)
 
     assert Counter(map(key, got.where("order_id != -1").collect())) == Counter(map(key, batch.collect()))
+
+
+def test_hot_items_accept_views_up_to_a_minute_late(spark, scratch_dir):
+    from shoplens.sources.logs import BEHAVIOR_LOG
+
+    # made-up views: item 7 viewed in the window ending at T0 + 3600; the
+    # stream then moves on, and two late views of item 9 for that window arrive
+    early = [(1, 7, 1, "pv", T0 + 3500), (2, 7, 1, "pv", T0 + 3510)]
+    move_on = [(3, 8, 1, "pv", T0 + 3600 + 30)]
+    late_ok = [(4, 9, 1, "pv", T0 + 3599)]  # 30 s after the window's end
+    move_more = [(5, 8, 1, "pv", T0 + 3600 + 90)]
+    too_late = [(6, 9, 1, "pv", T0 + 3598), (7, 9, 1, "pv", T0 + 3597)]  # 90 s after
+    far = [(-1, -1, -1, "pv", FAR)]
+    got = feed_and_run(
+        spark, BEHAVIOR_LOG, [early, move_on, late_ok, move_more, too_late, far], jobs.start_hot_items, scratch_dir
+    )
+    window = got.where(f"window_end = timestamp_seconds({T0 + 3600})").orderBy("rank").collect()
+    assert [(r.item_id, r.views) for r in window] == [(7, 2), (9, 1)]
