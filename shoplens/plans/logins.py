@@ -15,18 +15,22 @@ horizon, plus the event that ends it.  A piece starts at a failure whose
 predecessor is missing, is not a failure, or lies more than the horizon
 before it; nothing before that point can affect what follows.  Pieces are
 found with bucketed window functions; each piece with two or more failures
-is gathered as one sorted array and folded with a higher-order function,
-so the whole detector runs in the JVM.
+is cut into hour chunks, each gathered as one sorted array and folded with
+a higher-order function (the JVM, no Python), round by round with the open
+burst carried from chunk to chunk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import micros, to_micros, utc_day
+from ..functions.time import floor_div, micros, to_micros, utc_day
 from ..operators.sequence import carry_forward_max, with_previous
 from ..operators.windows import tumbling_agg
+from ..sources.sinks import ensure_checkpoint_dir
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -83,21 +87,26 @@ def login_fail_pairs_by_ip(events: DataFrame, horizon_s: float = HORIZON_S) -> D
     )
 
 
-def _fold_bursts(events, horizon_us: int):
-    """Fold a piece's events, sorted by (time, failures first), into its bursts.
+STATE_TYPE = "struct<anchor:bigint,n:bigint,first:bigint,last:bigint>"
+BURSTS_TYPE = "array<struct<first:bigint,last:bigint,n:bigint>>"
+CHUNK_S = 3600
+
+
+def _fold_bursts(events, horizon_us: int, state, ends_piece):
+    """Fold a chunk of a piece, its events sorted by (time, failures first),
+    starting from ``state`` (the burst left open by the previous chunk).
 
     The accumulator holds the open burst (anchor, count, first, last) and the
     bursts closed so far; an event past the deadline closes the open burst,
-    a failure opens or joins one, any other event cancels it."""
+    a failure opens or joins one, any other event cancels it.  Returns the
+    closed bursts and the burst still open, which the end of the piece
+    (``ends_piece``) closes too."""
 
     def burst(acc):
         return F.struct(acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n"))
 
-    def closes(acc, x):
-        return acc["anchor"].isNotNull() & (x["us"] > acc["anchor"] + F.lit(horizon_us))
-
     def step(acc, x):
-        closing = closes(acc, x)
+        closing = acc["anchor"].isNotNull() & (x["us"] > acc["anchor"] + F.lit(horizon_us))
         kept = F.when(closing & (acc["n"] >= 2), F.concat(acc["out"], F.array(burst(acc)))).otherwise(acc["out"])
         still_open = acc["anchor"].isNotNull() & ~closing
         is_fail = x["rank"] == 0
@@ -111,25 +120,35 @@ def _fold_bursts(events, horizon_us: int):
         )
 
     def finish(acc):
-        return F.when(acc["anchor"].isNotNull() & (acc["n"] >= 2), F.concat(acc["out"], F.array(burst(acc)))).otherwise(
-            acc["out"]
-        )
+        open_burst = acc["anchor"].isNotNull() & (acc["n"] >= 2)
+        out = F.when(ends_piece & open_burst, F.concat(acc["out"], F.array(burst(acc)))).otherwise(acc["out"])
+        left_open = F.struct(acc["anchor"].alias("anchor"), acc["n"].alias("n"), acc["first"].alias("first"), acc["last"].alias("last"))
+        return F.struct(out.alias("out"), F.when(~ends_piece, left_open).alias("state"))
 
-    empty = F.array().cast("array<struct<first:bigint,last:bigint,n:bigint>>")
     start = F.struct(
-        F.lit(None).cast("long").alias("anchor"),
-        F.lit(0).cast("long").alias("n"),
-        F.lit(None).cast("long").alias("first"),
-        F.lit(None).cast("long").alias("last"),
-        empty.alias("out"),
+        state["anchor"].alias("anchor"),
+        F.coalesce(state["n"], F.lit(0).cast("long")).alias("n"),
+        state["first"].alias("first"),
+        state["last"].alias("last"),
+        F.array().cast(BURSTS_TYPE).alias("out"),
     )
     return F.aggregate(events, start, step, finish)
 
 
-def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S) -> DataFrame:
+def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s: float = CHUNK_S) -> DataFrame:
     """Anchored bursts of at least two failures within ``horizon_s`` of the
     first, with no other event between: user_id, first_fail_ts,
-    last_fail_ts, fails, msg."""
+    last_fail_ts, fails, msg.
+
+    Pieces are cut into ``chunk_s`` chunks, each gathered as one sorted
+    array.  Chunks are folded in rounds: round k folds every piece's k-th
+    chunk, starting from the burst the previous chunk left open.  Most pieces
+    fit in one chunk, so one round usually suffices; a failure run that
+    never pauses takes one round per chunk it spans, and no task ever holds
+    more than one chunk of one user.  The chunks and each round's result are
+    checkpointed, so rounds read them instead of recomputing their lineage;
+    choose ``chunk_s`` so that rounds stay few (an hour of events per user
+    fits comfortably in a task)."""
     horizon = to_micros(horizon_s)
     order = _order("ip")
     seq = with_previous(events.select("user_id", "ip", "event_type", "ts"), ["user_id"], order, ["event_type", "ts"])
@@ -144,21 +163,41 @@ def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S) -> DataFr
     # A piece holds its failures and the non-failure right after them, if any.
     relevant = pieces.where(
         F.col("piece").isNotNull() & (is_fail | F.col("prev_event_type").eqNullSafe(F.lit(FAIL)))
-    ).select(
-        "user_id",
-        "piece",
-        micros("ts").alias("_us"),
-        _failures_first().alias("_rank"),
-    )
-    per_piece = relevant.groupBy("user_id", "piece").agg(
-        F.count_if(F.col("_rank") == 0).alias("_fails"),
+    ).select("user_id", "piece", micros("ts").alias("_us"), _failures_first().alias("_rank"))
+    chunks = relevant.groupBy("user_id", "piece", floor_div(F.col("_us"), to_micros(chunk_s)).alias("_chunk")).agg(
+        F.count_if(F.col("_rank") == 0).alias("_f"),
         F.sort_array(F.collect_list(F.struct(F.col("_us").alias("us"), F.col("_rank").alias("rank")))).alias("_events"),
     )
-    folded = per_piece.where(F.col("_fails") >= 2).select(
-        "user_id", F.explode(_fold_bursts(F.col("_events"), horizon)).alias("_b")
+    by_piece = Window.partitionBy("user_id", "piece")
+    chunks = (
+        chunks.withColumn("_piece_fails", F.sum("_f").over(by_piece))
+        .where(F.col("_piece_fails") >= 2)
+        .withColumn("_k", F.row_number().over(by_piece.orderBy("_chunk")) - 1)
+        .withColumn("_ends", F.col("_k") == F.count(F.lit(1)).over(by_piece) - 1)
+        .select("user_id", "piece", "_k", "_ends", "_events")
     )
+    ensure_checkpoint_dir(events.sparkSession)
+    chunks = chunks.checkpoint()
+    rounds = []
+    carried = None
+    k = 0
+    while True:
+        todo = chunks.where(F.col("_k") == k)
+        if carried is None:
+            todo = todo.withColumn("_state", F.lit(None).cast(STATE_TYPE))
+        else:
+            todo = todo.join(carried, ["user_id", "piece"])
+        folded = todo.select(
+            "user_id", "piece", "_ends", _fold_bursts(F.col("_events"), horizon, F.col("_state"), F.col("_ends")).alias("_r")
+        ).checkpoint()
+        rounds.append(folded.select("user_id", F.explode("_r.out").alias("_b")))
+        carried = folded.where(~F.col("_ends")).select("user_id", "piece", F.col("_r.state").alias("_state"))
+        if carried.isEmpty():
+            break
+        k += 1
+    found = reduce(DataFrame.unionByName, rounds)
     prefix, suffix = BURST_TEXT.split("{n}")
-    return folded.select(
+    return found.select(
         "user_id",
         F.timestamp_micros("_b.first").alias("first_fail_ts"),
         F.timestamp_micros("_b.last").alias("last_fail_ts"),

@@ -222,3 +222,19 @@ def test_band_join_across_time_buckets(spark):
     o = log(spark, ORDER_LOG, [(1, "pay", "tx", T0 + 58)])
     r = log(spark, RECEIPT_LOG, [("tx", "walletpay", T0 + 62)])
     assert [x.outcome for x in reconcile.order_receipt_match(o, r, bucket_s=60).collect()] == ["matched"]
+
+
+def test_bursts_do_not_depend_on_chunking(spark):
+    # a made-up attack that never pauses: a failure every second for ten
+    # minutes (five to ten chunks), with a success now and then and a second
+    # user alongside
+    rows = [(1, "success" if s % 97 == 50 else "fail", s) for s in range(600)]
+    rows += [(2, "fail", s) for s in range(0, 600, 2)] + [(1, "fail", 300)]
+    events = logins_of(spark, rows)
+    whole = logins.login_fail_bursts(events, chunk_s=3600)
+    cols = ["user_id", "first_fail_ts", "last_fail_ts", "fails"]
+    want = sorted(tuple(r[c] for c in cols) for r in whole.collect())
+    for chunk in (60, 130):
+        got = sorted(tuple(r[c] for c in cols) for r in logins.login_fail_bursts(events, chunk_s=chunk).collect())
+        assert got == want
+    assert len(want) > 100
