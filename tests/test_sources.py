@@ -20,7 +20,7 @@ def test_csv_round_trip(spark, scratch_dir):
 
 def test_csv_non_numeric_id_fails(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad.csv")
-    with open(path, "w") as fh:
+    with open(path, "w") as fh:  # a made-up row with a deliberately non-numeric id
         fh.write("abc,83.149.9.216,fail,1558430842\n")
     with pytest.raises(Exception):
         logs.read_login_log(spark, path, fmt="csv").collect()
