@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -54,3 +54,16 @@ def utc_text(ts: str | Column, pattern: str) -> Column:
     """Format an instant as UTC wall-clock text, whatever the session zone."""
     wall = F.timestamp_add("MICROSECOND", micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.date_format(wall, pattern)
+
+
+def with_event_time(df: DataFrame, epoch_col: str, unit: str = "s", out: str = "ts") -> DataFrame:
+    """Attach event time from an epoch column in seconds (``unit="s"``) or
+    milliseconds (``unit="ms"``)."""
+    raw = F.col(epoch_col)
+    return df.withColumn(out, F.timestamp_millis(raw) if unit == "ms" else F.timestamp_seconds(raw))
+
+
+def with_watermark(df: DataFrame, delay_s: float = 0, ts: str = "ts") -> DataFrame:
+    """Event-time watermark: ascending time (``delay_s=0``) or a bounded
+    disorder of ``delay_s`` seconds; state behind it is dropped."""
+    return df.withWatermark(ts, f"{to_micros(delay_s)} microseconds")

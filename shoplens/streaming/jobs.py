@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.time import with_watermark
 from ..operators.topk import top_n
 from ..plans import marketing, traffic
 from ..plans.orders import payment_events
@@ -191,12 +192,14 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame, before_s: float = 3
     """Stream-stream band join of payments and receipts (full outer).  Each
     side keeps a row only until the other side's watermark passes its band;
     unmatched rows are emitted then."""
-    pays = payment_events(orders).select(
-        F.col("tx_id").alias("p_tx"), "order_id", F.col("ts").alias("pay_ts")
-    ).withWatermark("pay_ts", f"{int(delay_s)} seconds")
-    recs = receipts.select(
-        F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts")
-    ).withWatermark("receipt_ts", f"{int(delay_s)} seconds")
+    pays = with_watermark(
+        payment_events(orders).select(F.col("tx_id").alias("p_tx"), "order_id", F.col("ts").alias("pay_ts")),
+        delay_s,
+        "pay_ts",
+    )
+    recs = with_watermark(
+        receipts.select(F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts")), delay_s, "receipt_ts"
+    )
     cond = (
         (F.col("p_tx") == F.col("r_tx"))
         & (F.col("receipt_ts") >= F.col("pay_ts") - F.expr(f"INTERVAL {int(before_s)} SECONDS"))
@@ -270,7 +273,7 @@ def start_hot_items_live(
     views = traffic.page_view_rows(read_log_stream(spark, BEHAVIOR_LOG, source))
     size, slide = HOUR, 300
     updates = (
-        views.withWatermark("ts", f"{int(lateness_s)} seconds")
+        with_watermark(views, lateness_s)
         .groupBy(F.window("ts", f"{size} seconds", f"{slide} seconds").alias("w"), "item_id")
         .agg(F.count(F.lit(1)).alias("views"))
         .select(F.col("w.end").alias("window_end"), "item_id", "views")
