@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.time import with_event_time
+
 
 @dataclass(frozen=True)
 class LogSpec:
@@ -38,6 +40,7 @@ class LogSpec:
         return [f.name for f in self.schema.fields if f.name != self.epoch_col]
 
     def event_time(self) -> Column:
+        """The event-time expression for this log's epoch column."""
         raw = F.col(self.epoch_col)
         return F.timestamp_millis(raw) if self.epoch_unit == "ms" else F.timestamp_seconds(raw)
 
@@ -122,7 +125,7 @@ def check_parquet_schema(spark: SparkSession, spec: LogSpec, path: str) -> None:
 
 def typed(spec: LogSpec, raw: DataFrame) -> DataFrame:
     """Project a raw log (declared columns) to its typed form with ``ts``."""
-    return raw.select(*spec.value_cols, spec.event_time().alias("ts"))
+    return with_event_time(raw, spec.epoch_col, spec.epoch_unit).select(*spec.value_cols, "ts")
 
 
 def read_log(spark: SparkSession, spec: LogSpec, path: str, fmt: str = "parquet") -> DataFrame:

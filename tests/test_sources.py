@@ -44,3 +44,11 @@ def test_marketing_keeps_milliseconds(spark, scratch_dir):
     path = os.path.join(scratch_dir, "m.parquet")
     spark.createDataFrame([("d", "CLICK", "chirp", 1748736011662)], logs.MARKETING_LOG.schema).write.parquet(path)
     assert logs.read_marketing_log(spark, path).first().ts.microsecond == 662000
+
+
+def test_event_time_units(spark):
+    from shoplens.functions.time import with_event_time
+
+    df = spark.createDataFrame([(1748736011, 1748736011662)], "s long, ms long")
+    row = with_event_time(with_event_time(df, "s", "s", "a"), "ms", "ms", "b").first()
+    assert int(row.a.timestamp()) == 1748736011 and row.b.microsecond == 662000
