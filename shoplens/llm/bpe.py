@@ -17,16 +17,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from shoplens.llm.columns import task_column
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+|\n"
 LONGEST_BATCHED = 64
-KNOWN_WORDS = 1_000_000  # words a task remembers before it starts afresh
+KNOWN_WORDS = 300_000  # words a task remembers before it starts afresh
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, the vocabulary does not
 NO_PAIR = np.int32(2**31 - 1)
 
@@ -281,16 +281,6 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Vocabularies of this kind have no rule for putting words back together, so
     word ends stay visible.  An empty array gives an empty text, null gives null.
     """
-    tokens = vocabulary.tokens
-
-    def make() -> Callable[[pa.Array], pa.Array]:
-        names = pa.array(tokens, pa.string())
-
-        def apply(batch: pa.Array) -> pa.Array:
-            offsets = pc.subtract(batch.offsets, batch.offsets[0])
-            lists = pa.ListArray.from_arrays(offsets, names.take(batch.flatten()), mask=batch.is_null())
-            return pc.binary_join(lists, " ")
-
-        return apply
-
-    return task_column(make, StringType())(ids)
+    ids = F.col(ids) if isinstance(ids, str) else ids
+    names = F.split(F.lit(" ".join(vocabulary.tokens)), " ")
+    return F.when(ids.isNotNull(), F.array_join(F.transform(ids, lambda i: F.get(names, i)), " "))

@@ -23,21 +23,32 @@ def ascii_lower(text: str) -> str:
 _LOWER = {ord(c): c.lower() for c in ASCII_UPPER}
 
 
-def task_column(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: DataType) -> Callable[..., Column]:
+def task_column(make: Callable[[], Callable[..., pa.Array]], returns: DataType) -> Callable[..., Column]:
     """A column function whose state is built once per task.
 
-    ``make()`` runs in the task and returns a function from an Arrow array to
-    an Arrow array of the same length.  It is given at most ``SLICE_ROWS``
-    rows at a time, so its temporary memory does not depend on Spark's batches.
+    ``make()`` runs in the task and returns a function from Arrow arrays to an
+    Arrow array of the same length.  It is given at most ``SLICE_ROWS`` rows at
+    a time, so its temporary memory does not depend on Spark's batches.
     """
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def apply_to(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         apply = make()
         for batch in batches:
-            parts = [apply(batch.slice(i, SLICE_ROWS)) for i in range(0, len(batch), SLICE_ROWS)]
-            yield pa.concat_arrays(parts) if parts else apply(batch)
+            rows = len(batch[0])
+            parts = [apply(*(a.slice(i, SLICE_ROWS) for a in batch)) for i in range(0, max(rows, 1), SLICE_ROWS)]
+            yield pa.concat_arrays(parts)
 
-    return F.arrow_udf(run, returns).asNondeterministic()
+    def one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return apply_to((batch,) for batch in batches)
+
+    def several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return apply_to(batches)
+
+    def column(*columns: Column | str) -> Column:
+        run = one if len(columns) == 1 else several
+        return F.arrow_udf(run, returns).asNondeterministic()(*columns)
+
+    return column
 
 
 def saved(df: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe
+from shoplens.llm import bpe, packing, urls
+
+SEQUENCE_TOKENS = 1024
+HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +42,33 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
     )
+
+
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its tokens."""
+    vocabulary = packing.byte_vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    pieces = packing.token_pieces("text", vocabulary, end_id=2, capacity=SEQUENCE_TOKENS)
+    cut = documents.select("doc_id", F.inline(pieces))
+    return packing.place(cut.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")), SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens, one row per piece."""
+    return packed_pieces(table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path, the host rule that fits it and whether its address is allowed.
+
+    Without a fitting rule the vocabulary decides.  A null address is allowed.
+    """
+    url = F.col("url")
+    parts = table(spark, data_dir, "pages").select(
+        "page_id", urls.host(url).alias("host"), urls.path(url).alias("path"), urls.vocabulary_hits(url).alias("hits")
+    )
+    ruled = parts.withColumn("rule", urls.fitting_rule(F.col("host"), F.col("path"), HOST_RULES))
+    by_vocabulary = F.when(urls.blocked_by_vocabulary(F.col("hits")), "block").otherwise("allow")
+    by_rule = F.create_map(*(F.lit(x) for item in HOST_RULES.items() for x in item))[F.col("rule")]
+    return ruled.select(
+        "page_id", "host", "path", "rule", F.coalesce(by_rule, by_vocabulary).alias("verdict"), "hits.strict", "hits.soft"
+    )
