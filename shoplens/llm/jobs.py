@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, packing, urls
+from shoplens.llm import bpe, packing, simhash, urls
+from shoplens.llm.columns import saved
 
 SEQUENCE_TOKENS = 1024
+SIMHASH_WORDS = 3
 HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -72,3 +74,11 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ruled.select(
         "page_id", "host", "path", "rule", F.coalesce(by_rule, by_vocabulary).alias("verdict"), "hits.strict", "hits.soft"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest id among its near-duplicates."""
+    documents = table(spark, data_dir, "documents")
+    marked = saved(documents.select("doc_id", simhash.fingerprint("text", SIMHASH_WORDS).alias("fingerprint")))
+    grouped = simhash.grouped(marked)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
