@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, packing, simhash, urls
+from shoplens.llm import bpe, packing, passages, simhash, urls
 from shoplens.llm.columns import saved
 
 SEQUENCE_TOKENS = 1024
@@ -82,3 +82,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = saved(documents.select("doc_id", simhash.fingerprint("text", SIMHASH_WORDS).alias("fingerprint")))
     grouped = simhash.grouped(marked)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, less the passages that an earlier document already has."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return passages.without_repeated_passages(documents)
