@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, packing, passages, simhash, urls
+from shoplens.llm import bpe, packing, passages, quality, simhash, urls
 from shoplens.llm.columns import saved
 
 SEQUENCE_TOKENS = 1024
@@ -88,3 +88,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, less the passages that an earlier document already has."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     return passages.without_repeated_passages(documents)
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text measures and whether it is kept as running text."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_line_model(documents, table(spark, data_dir, "labels"))
+    verdicts = quality.judged(documents, model)
+    return verdicts.select("row.doc_id", "measures.*", "base_failed", "kept", "content_share")
