@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, packing, passages, quality, simhash, urls
+from shoplens.llm import bpe, packing, passages, personal, quality, simhash, urls
 from shoplens.llm.columns import saved
 
 SEQUENCE_TOKENS = 1024
@@ -96,3 +96,23 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_line_model(documents, table(spark, data_dir, "labels"))
     verdicts = quality.judged(documents, model)
     return verdicts.select("row.doc_id", "measures.*", "base_failed", "kept", "content_share")
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, and all spans as ``kind:start:end``.
+
+    Counts and digest cover what the patterns find; ``spans`` has the tagger's finds too.
+    """
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = personal.fit_tagger(documents)
+    found = documents.select("doc_id", personal.personal_data("text", model).alias("spans"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["base"])
+    counts = map(count, personal.KINDS)
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
