@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, packing, passages, personal, quality, simhash, urls
+from shoplens.llm import bpe, licenses, packing, passages, personal, quality, simhash, urls
 from shoplens.llm.columns import saved
 
 SEQUENCE_TOKENS = 1024
@@ -116,3 +116,8 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["base"])
     counts = map(count, personal.KINDS)
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names or quotes, and where the names stand."""
+    return licenses.scan(table(spark, data_dir, "documents").select("doc_id", "text"))
