@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, licenses, packing, passages, personal, quality, simhash, urls
+from shoplens.llm import bpe, katz, licenses, neighbours, packing, passages, personal, quality, simhash, urls
 from shoplens.llm.columns import saved
 
 SEQUENCE_TOKENS = 1024
@@ -121,3 +121,16 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licences each document names or quotes, and where the names stand."""
     return licenses.scan(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of six sevenths of the documents."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return katz.score(documents, ~held_out).withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")

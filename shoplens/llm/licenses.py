@@ -9,11 +9,11 @@ holds most of the notice in about the notice's length.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.columns import ASCII_UPPER
-
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 3
 DRIFT = 3  # words by which neighbouring diagonals of one copy may differ
@@ -45,16 +45,20 @@ NOTICES = [
 
 
 def words(text: Column) -> Column:
-    """Runs of letters and digits, A-Z lower-cased; none for null."""
-    lower = F.translate(F.coalesce(text, F.lit("")), ASCII_UPPER, ASCII_UPPER.lower())
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    """Runs of letters and digits; none for null.
+
+    ASCII words are lower-cased.  Others stay as they are: no notice has any,
+    and lower-casing them is slow.
+    """
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.transform(found, lambda w: F.when(F.octet_length(w) == F.char_length(w), F.lower(w)).otherwise(w))
 
 
 def grams(words: Column) -> Column:
-    """A hash of every run of ``GRAM`` words, in order."""
+    """Every run of ``GRAM`` words, in order."""
 
     def gram(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, *(F.get(words, i + j) for j in range(1, GRAM)))
+        return F.concat_ws(" ", word, *(F.get(words, i + j) for j in range(1, GRAM)))
 
     return F.slice(F.transform(words, gram), F.lit(1), F.greatest(F.size(words) - (GRAM - 1), F.lit(0)))
 
@@ -76,16 +80,20 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
 
 
 def notice_grams(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """The grams of each notice with their places; a few hundred rows."""
-    rows = [(i, label, text) for i, (label, text) in enumerate(notices)]
-    table = spark.createDataFrame(rows, "notice int, label string, text string")
-    cut = table.select("notice", "label", grams(words(F.col("text"))).alias("grams"))
-    return cut.select("notice", "label", F.size("grams").alias("length"), F.posexplode("grams").alias("notice_place", "gram"))
+    """The hashed grams of each notice with their places; a few hundred rows."""
+    rows = []
+    for notice, (label, text) in enumerate(notices):
+        parts = re.findall(WORD, text.lower())
+        found = [" ".join(parts[i : i + GRAM]) for i in range(len(parts) - GRAM + 1)]
+        rows += [(notice, label, len(found), i, gram) for i, gram in enumerate(found)]
+    table = spark.createDataFrame(rows, "notice int, label string, length int, notice_place int, gram string")
+    return table.withColumn("gram", F.xxhash64("gram"))
 
 
 def notice_spans(texts: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
     """Copies of notices in ``texts``, rows ``(key, words)``: ``(key, label, first_word, last_word, coverage)``."""
     found = texts.select("key", F.posexplode_outer(grams(F.col("words"))).alias("place", "gram"))
+    found = found.withColumn("gram", F.xxhash64("gram"))  # hashed out here, where it is compiled
     known = F.broadcast(notice_grams(texts.sparkSession, notices))
     votes = found.join(known, "gram").withColumn("diagonal", F.col("place") - F.col("notice_place"))
     group = ["key", "notice", "label", "length"]
