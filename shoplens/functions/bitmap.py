@@ -46,7 +46,7 @@ def _digit_fold(uid: Column, bits: int) -> Column:
 
 
 def floor_div_const(c: Column, n: int) -> Column:
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long") if n > 1 else c
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n)) if n > 1 else c
 
 
 def _text_fold(uid: Column, bits: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+AT_BOUND_S = 0.001  # Spark drops rows at the watermark; a row exactly at the tolerance is still in time
 
 
 def to_micros(duration: float | int | timedelta) -> int:
@@ -28,7 +29,7 @@ def col_of(c: str | Column) -> Column:
 
 def floor_div(c: Column, n: int) -> Column:
     """Exact floor division of a long column by a positive constant."""
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
 
 
 def micros(ts: str | Column = "ts") -> Column:

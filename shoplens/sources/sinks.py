@@ -20,12 +20,14 @@ from ..functions.time import utc_day
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When a session names none (a local session), the warehouse folder hosts
-    one and Spark's checkpoint folder is set to it."""
+    When a local session names none, the warehouse folder hosts one and
+    Spark's checkpoint folder is set to it.  On a cluster it must be set."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir().rstrip("/")

@@ -8,11 +8,12 @@ with the same checkpoint resumes it without losing or repeating output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.time import with_watermark
+from ..functions.time import AT_BOUND_S, with_watermark
 from ..operators.topk import top_n
 from ..plans import marketing, traffic
 from ..plans.orders import payment_events
@@ -194,11 +195,13 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame, before_s: float = 3
     unmatched rows are emitted then."""
     pays = with_watermark(
         payment_events(orders).select(F.col("tx_id").alias("p_tx"), "order_id", F.col("ts").alias("pay_ts")),
-        delay_s,
+        delay_s + AT_BOUND_S,
         "pay_ts",
     )
     recs = with_watermark(
-        receipts.select(F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts")), delay_s, "receipt_ts"
+        receipts.select(F.col("tx_id").alias("r_tx"), "pay_channel", F.col("ts").alias("receipt_ts")),
+        delay_s + AT_BOUND_S,
+        "receipt_ts",
     )
     cond = (
         (F.col("p_tx") == F.col("r_tx"))
@@ -292,8 +295,10 @@ def start_hot_items_live(
             history = session.read.option("basePath", boards).parquet(boards).where(
                 F.col("day").isin(days) & (F.col("version") < batch_id)
             )
-        except Exception:  # first publication: no earlier leaderboards
-            history = None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            history = None  # first publication: no earlier leaderboards
         if history is not None:
             latest = history.join(touched, "window_end", "left_semi").groupBy("window_end").agg(
                 F.max("version").alias("version")

@@ -9,10 +9,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="shoplens-tests-")

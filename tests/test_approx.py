@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplens.jobs import ads, marketing, orders, traffic
 
-from conftest import data_dir
+from data_folders import data_dir
 
 
 def within(est, exact, rel=0.10, floor=2):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shoplens.jobs import ads, marketing, orders, traffic
 from shoplens.plans import traffic as traffic_plan
 
-from conftest import data_dir
+from data_folders import data_dir
 
 D = "sf0.01"
 

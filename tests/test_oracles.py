@@ -6,7 +6,7 @@ import pytest
 
 from shoplens.jobs import ads, logins, marketing, orders, outputs, traffic
 
-from conftest import data_dir
+from data_folders import data_dir
 from oracle import assert_same_rows
 
 MODULES = (traffic, marketing, ads, logins, orders, outputs)

@@ -5,7 +5,7 @@ import pytest
 
 from shoplens.jobs import ads, logins, marketing, orders, traffic
 
-from conftest import data_dir
+from data_folders import data_dir
 
 # Keyless sliding counts order their per-day block totals (one row per day)
 # in one partition; no row-sized input is ever gathered that way.

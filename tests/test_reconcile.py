@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import reconcile
 from shoplens.sources.logs import ORDER_LOG, RECEIPT_LOG, read_order_log, read_receipt_log, table_path, typed
 
-from conftest import data_dir
+from data_folders import data_dir
 
 
 def walk(pays, recs, before=3, after=5):

@@ -10,18 +10,18 @@ from shoplens.sources import logs
 def test_csv_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "logins.csv")
     with open(path, "w") as fh:  # made-up sign-in rows
-        fh.write("1035,83.149.9.216,fail,1558430842\n1035,83.149.9.216,success,1558430845\n")
+        fh.write("4217,192.0.2.7,fail,1748736100\n4217,192.0.2.7,success,1748736103\n")
     rows = logs.read_login_log(spark, path, fmt="csv").collect()
     assert [(r.user_id, r.event_type, int(r.ts.timestamp())) for r in rows] == [
-        (1035, "fail", 1558430842),
-        (1035, "success", 1558430845),
+        (4217, "fail", 1748736100),
+        (4217, "success", 1748736103),
     ]
 
 
 def test_csv_non_numeric_id_fails(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad.csv")
     with open(path, "w") as fh:  # a made-up row with a deliberately non-numeric id
-        fh.write("abc,83.149.9.216,fail,1558430842\n")
+        fh.write("abc,192.0.2.7,fail,1748736100\n")
     with pytest.raises(Exception):
         logs.read_login_log(spark, path, fmt="csv").collect()
 

@@ -47,6 +47,29 @@ def test_order_status_stream_equals_batch(spark, scratch_dir):
     assert Counter(map(key, got.where("order_id != -1").collect())) == Counter(map(key, batch.collect()))
 
 
+def test_failure_exactly_at_the_tolerance_is_used(spark, scratch_dir):
+    # made-up attempts: the second failure arrives in the next file, 3 s behind the newest row
+    chunks = [
+        [(1, "10.0.0.1", "fail", T0), (2, "10.0.0.2", "success", T0 + 4)],
+        [(1, "10.0.0.1", "fail", T0 + 1)],
+        [(-1, None, "success", FAR)],
+    ]
+    got = feed_and_run(spark, LOGIN_LOG, chunks, jobs.start_login_fail_pairs, scratch_dir)
+    assert got.where("user_id = 1").count() == 1
+
+
+def test_payment_repeated_hours_later_adds_nothing(spark, scratch_dir):
+    # made-up order: created, paid, and the payment sent again two hours later
+    chunks = [
+        [(1, "create", "", T0), (1, "pay", "a1", T0 + 10)],
+        [(2, "create", "", T0 + 7200)],
+        [(1, "pay", "a1", T0 + 7210)],
+        [(-1, "pay", "~end~", FAR)],
+    ]
+    got = feed_and_run(spark, ORDER_LOG, chunks, jobs.start_order_pay_status, scratch_dir)
+    assert got.where("order_id = 1").count() == 1
+
+
 def test_hot_items_accept_views_up_to_a_minute_late(spark, scratch_dir):
     from shoplens.sources.logs import BEHAVIOR_LOG
 
