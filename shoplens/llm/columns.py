@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from shoplens.sources.sinks import fresh_dir
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_ROWS = 256
 
@@ -55,14 +55,8 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet in the session's checkpoint folder and read back.
 
     Later steps start from the files, so a lost executor repeats no earlier
-    work.  Without a checkpoint folder the files go under the warehouse folder.
+    work.
     """
-    spark = df.sparkSession
-    path = f"{working_folder(spark)}/llm-{uuid.uuid4().hex}"
+    path = fresh_dir(df.sparkSession, "llm")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def working_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "working")).rstrip("/")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
