@@ -24,33 +24,50 @@ from shoplens.llm.columns import saved, task_column
 START, END = 0, 1  # stand for the start and the end of a text among the word hashes
 DISCOUNTED = 5  # counts above this are trusted as they are
 PAIR_MIXER = np.int64(0x1E3779B97F4A7C15)
-PAIR = StructType([StructField(n, LongType()) for n in ("pair", "before", "word", "n")])
 
 
-def pairs(text: Column | str) -> Column:
-    """The different pairs of neighbouring words of a text and how often each occurs.
+def counted(text: Column | str, names: list[str], count: Callable[[np.ndarray], list[np.ndarray]]) -> Column:
+    """An array of structs of longs, ``names``, made by ``count`` from a text's chain of words.
 
-    Words are hashes, A-Z lower-cased.  The first follows ``START`` and the
-    last is followed by ``END``, so null and empty texts have one pair.
+    Words are hashes, A-Z lower-cased, between ``START`` and ``END``, so null
+    and empty texts have a chain of two.
     """
 
-    def count(text: str | None) -> dict[str, np.ndarray]:
+    def of_text(text: str | None) -> list[np.ndarray]:
         words = map(xxhash.xxh64_intdigest, (text or "").encode().lower().split())
-        chain = np.array([START, *words, END], np.uint64).view(np.int64)
-        before, word = chain[:-1], chain[1:]
-        pair, first, n = np.unique(before * PAIR_MIXER ^ word, return_index=True, return_counts=True)
-        return {"pair": pair, "before": before[first], "word": word[first], "n": n}
+        return count(np.array([START, *words, END], np.uint64).view(np.int64))
 
     def make() -> Callable[[pa.Array], pa.Array]:
         def apply(texts: pa.Array) -> pa.Array:
-            counted = [count(t) for t in texts.to_pylist()]
-            offsets = np.cumsum([0, *(len(c["n"]) for c in counted)])
-            columns = [pa.array(np.concatenate([c[name] for c in counted] or [np.zeros(0, np.int64)])) for name in PAIR.names]
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, PAIR.names))
+            parts = [of_text(t) for t in texts.to_pylist()]
+            offsets = np.cumsum([0, *(len(part[0]) for part in parts)])
+            columns = [pa.array(np.concatenate([part[i] for part in parts] or [np.zeros(0, np.int64)])) for i in range(len(names))]
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, names))
 
         return apply
 
-    return task_column(make, ArrayType(PAIR))(text)
+    return task_column(make, ArrayType(StructType([StructField(n, LongType()) for n in names])))(text)
+
+
+def pairs(text: Column | str) -> Column:
+    """The different pairs of neighbouring words of a text and how often each occurs."""
+
+    def count(chain: np.ndarray) -> list[np.ndarray]:
+        before, word = chain[:-1], chain[1:]
+        _, first, n = np.unique(before * PAIR_MIXER ^ word, return_index=True, return_counts=True)
+        return [before[first], word[first], n]
+
+    return counted(text, ["before", "word", "n"], count)
+
+
+def words(text: Column | str) -> Column:
+    """The different words of a text, ``n`` times each, ``followed`` by another ``followed`` times."""
+
+    def count(chain: np.ndarray) -> list[np.ndarray]:
+        found, place = np.unique(chain, return_inverse=True)
+        return [found, np.bincount(place[1:], minlength=len(found)), np.bincount(place[:-1], minlength=len(found))]
+
+    return counted(text, ["word", "n", "followed"], count)
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -79,40 +96,39 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
     """
     trained = F.coalesce(training, F.lit(False)).alias("trained")
     keyed = documents.select("doc_id", "text", trained, F.xxhash64("doc_id", "text").alias("key"))
-    counted = keyed.select("key", "trained", F.inline(pairs("text")))
-
-    seen = counted.where("trained").groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n"))
+    seen = keyed.where("trained").select(F.inline(pairs("text"))).groupBy("before", "word").agg(F.sum("n").alias("n"))
     seen = saved(seen)
-    words = saved(seen.groupBy("word").agg(F.sum("n").alias("n")))
-    total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    factors = discounts(words)
-    mass = words.agg(F.sum(discounted(F.col("n"), factors))).first()[0] or 0.0
+    known = saved(seen.groupBy("word").agg(F.sum("n").alias("n")))
+    total, vocabulary = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    factors = discounts(known)
+    mass = known.agg(F.sum(discounted(F.col("n"), factors))).first()[0] or 0.0
     size = total + 1 if total - mass < 1 else total  # leaves room for an unseen word in any case
     unseen = (size - mass) / size
-    words = words.withColumn("p", discounted(F.col("n"), factors) / size)
+    known = known.withColumn("p", discounted(F.col("n"), factors) / size)
 
     kept = discounted(F.col("n"), discounts(seen))
-    shares = seen.withColumn("kept", kept).join(words.select("word", "p"), "word")
+    shares = seen.withColumn("kept", kept).join(known.select("word", "p"), "word")
     before = shares.groupBy("before").agg(F.sum("n").alias("all"), F.sum("kept").alias("kept_all"), F.sum("p").alias("p_all"))
     room = F.when(F.col("all") - F.col("kept_all") < 1e-9, F.col("all") + 1).otherwise(F.col("all"))
     left = (room - F.col("kept_all")) / room / F.greatest(1 - F.col("p_all"), F.lit(unseen))
     before = saved(before.select("before", room.alias("room"), F.log10(left).alias("backoff")))
     gain = F.log10(F.col("kept") / F.col("room")) - F.col("backoff") - F.log10("p")
-    gains = shares.join(before, "before").select("pair", gain.alias("gain"))
+    pair = F.xxhash64("before", "word").alias("pair")
+    gains = shares.join(before, "before").select(pair, gain.alias("gain"))
 
+    # every token as if its pair were new, then what the pairs seen in training gain over that
     n = F.col("n")
-    plain = words.select("word", F.log10("p").alias("log_p"), F.log10((n + 1) / F.lit(total + vocabulary + 1)).alias("base"))
-    known = F.when(F.col("log_p").isNotNull(), n).otherwise(0)
+    plain = known.select("word", F.log10("p").alias("log_p"), F.log10((n + 1) / F.lit(total + vocabulary + 1)).alias("base"))
+    plain = plain.join(before.select(F.col("before").alias("word"), "backoff"), "word", "full")
     base = F.coalesce("base", F.lit(-math.log10(total + vocabulary + 1)))
-    by_word = counted.groupBy("key", "word").agg(F.sum("n").alias("n")).join(plain, "word", "left").select(
-        "key", n.alias("n_tokens"), known.alias("n_known"), (n * base).alias("base_score"),
-        (n * F.coalesce("log_p", F.lit(math.log10(unseen)))).alias("score"),
-    )
+    by_word = keyed.select("key", F.inline(words("text"))).join(plain, "word", "left").select(
+        "key", n.alias("n_tokens"), F.when(F.col("log_p").isNotNull(), n).otherwise(0).alias("n_known"), (n * base).alias("base_score"),
+        (n * F.coalesce("log_p", F.lit(math.log10(unseen))) + F.col("followed") * F.coalesce("backoff", F.lit(0.0))).alias("score"),
+    )
     nothing = (F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"))
-    by_history = counted.groupBy("key", "before").agg(F.sum("n").alias("n")).join(before, "before")
-    by_history = by_history.select("key", *nothing, (n * F.col("backoff")).alias("score"))
-    by_pair = counted.select("key", "pair", "n").join(gains, "pair").select("key", *nothing, (n * F.col("gain")).alias("score"))
-    sums = by_word.union(by_history).union(by_pair).groupBy("key").agg(
+    by_pair = keyed.select("key", F.inline(pairs("text"))).select("key", pair, "n").join(gains, "pair")
+    by_pair = by_pair.select("key", *nothing, (n * F.col("gain")).alias("score"))
+    sums = by_word.union(by_pair).groupBy("key").agg(
         *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))
     )
     copies = keyed.groupBy("key", "doc_id", "trained").agg(F.count("*").alias("copies"))
@@ -122,4 +138,4 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
         *((F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")),
         F.lit(total).cast("long").alias("train_tokens"),
         *((F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")),
-    )
+    )

@@ -7,26 +7,66 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import katz
 
+START, END = "<s>", "</s>"
+
+
+def good_turing(counts):
+    """What is left of each count after discounting counts up to 5."""
+    found = Counter(counts.values())
+    tail = 6 * found[6] / max(found[1], 1)
+
+    def left(n):
+        factor = ((n + 1) * found[n + 1] / (n * found[n]) - tail) / (1 - tail) if n <= 5 and tail < 1 else 1
+        return n * factor if 0 < factor < 1 else n
+
+    return {k: left(n) for k, n in counts.items()}
+
+
+def backoff_model(chains):
+    """``p(word, before)`` of the training chains, and their word counts."""
+    pairs = Counter(p for c in chains for p in zip(c, c[1:]))
+    words = Counter(w for c in chains for w in c[1:])
+    kept_words, kept_pairs = good_turing(words), good_turing(pairs)
+    total, mass = sum(words.values()), sum(kept_words.values())
+    size = total + 1 if total - mass < 1 else total
+
+    def alone(word):
+        return kept_words[word] / size if word in words else (size - mass) / size
+
+    def p(word, before):
+        after = [w for b, w in pairs if b == before]
+        if not after:
+            return alone(word)
+        n, kept = (sum(c[before, w] for w in after) for c in (pairs, kept_pairs))
+        room = n + 1 if n - kept < 1e-9 else n
+        if word in after:
+            return kept_pairs[before, word] / room
+        return (room - kept) / room * alone(word) / (1 - sum(map(alone, after)))
+
+    return p, words
+
 
 def test_scores(spark):
-    train = ["a b a b c", "b a c c", "a b", None, "d a b a", "b b a e f g"]
-    vocabulary = ["a", "b", "c", "d", "e", "f", "g", "new"]
-    probes = [f"a {w}" for w in vocabulary] + ["a"]
+    train = ["a b a b c", "b a c c", "a b", None, "d a b a", "b b a e f g", "A h i", "j a k", "c d d b"]
+    probes = [f"a {w}" for w in "abcdefgh"] + ["a", "", "new", "a new b", "new new", "b c a d"]
     rows = list(enumerate(train + probes)) + [(0, train[0])]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = katz.score(df, F.col("doc_id") < len(train)).collect()
     assert len(got) == len(rows)
-    counts = Counter(w for t in [*train, train[0]] for w in [*(t or "").split(), "</s>"])
+
+    chains = {i: [START, *(t or "").lower().split(), END] for i, t in rows}
+    p, counts = backoff_model([chains[i] for i, _ in rows if i < len(train)])
+    for before in [START, *counts]:
+        assert math.isclose(sum(p(w, before) for w in [*counts, "new"]), 1)
+
     total, size = sum(counts.values()), len(counts)
     for r in got:
-        tokens = [*(dict(rows)[r.doc_id] or "").split(), "</s>"]
+        chain = chains[r.doc_id]
+        tokens = chain[1:]
         base = sum(math.log10((counts[w] + 1) / (total + size + 1)) for w in tokens)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
-        assert math.isclose(r.base_score, base) and r.score < 0
-
-    by_id = {r.doc_id: r.score for r in got}
-    seen, unseen = by_id[len(train) + vocabulary.index("b")], by_id[len(train) + vocabulary.index("new")]
-    assert math.isfinite(unseen) and seen > unseen
+        assert math.isclose(r.base_score, base)
+        assert math.isclose(r.score, sum(math.log10(p(w, b)) for b, w in zip(chain, tokens)))
 
 
 def test_empty_table(spark):
