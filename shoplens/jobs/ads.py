@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import ads as plan
+from ..plans.traffic import keep_behavior
 from ..sources import sinks
-from ..sources.logs import AD_CLICK_LOG, read_ad_click_log as _read, schema_of, table_path
+from ..sources.logs import AD_CLICK_LOG, BEHAVIOR_LOG, read_ad_click_log as _read, read_behavior_log, schema_of, table_path
 
 COUNTS_SCHEMA = schema_of("window_start timestamp, window_end timestamp, province string, clicks bigint, label string")
 
@@ -82,6 +83,12 @@ def ad_click_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.ad_click_city_spread(ad_click_log(spark, data_dir))
 
 
+def ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per ad and the purchases that followed within a day."""
+    purchases = keep_behavior(read_behavior_log(spark, table_path(data_dir, BEHAVIOR_LOG)), "buy")
+    return plan.ad_attribution(ad_click_log(spark, data_dir), purchases)
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _TS = "make_timestamp(epoch_s * 1000000)"
@@ -143,3 +150,13 @@ AD_CLICK_CITY_SPREAD_SQL = f"""
 SELECT ad_id, CAST({_TS} AS DATE) AS day, count(*) AS clicks, count(DISTINCT user_id) AS users,
        count(DISTINCT province) AS provinces, count(DISTINCT city) AS cities
 FROM ad_clicks GROUP BY ALL"""
+
+AD_ATTRIBUTION_SQL = """
+WITH credited AS (
+  SELECT b.user_id, (SELECT c.ad_id FROM ad_clicks c
+                     WHERE c.user_id = b.user_id AND b.epoch_s - c.epoch_s BETWEEN 0 AND 86400
+                     ORDER BY c.epoch_s DESC, c.ad_id LIMIT 1) AS ad_id
+  FROM user_behavior b WHERE behavior = 'buy'),
+sales AS (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM credited GROUP BY ad_id)
+SELECT ad_id, clicks, coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers
+FROM (SELECT ad_id, count(*) AS clicks FROM ad_clicks GROUP BY ad_id) LEFT JOIN sales USING (ad_id)"""

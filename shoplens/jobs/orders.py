@@ -124,6 +124,11 @@ def reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconciliation_daily(_receipt_match(spark, data_dir))
 
 
+def order_payment_channels_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched payments and median receipt lag per UTC day and pay channel."""
+    return reconcile.order_payment_channels_daily(_receipt_match(spark, data_dir))
+
+
 RESULT_SCHEMA = schema_of(
     "outcome string, tx_id string, order_id bigint, pay_ts timestamp, receipt_ts timestamp, pay_channel string"
 )
@@ -261,3 +266,11 @@ WITH {_MATCH}
 SELECT CAST({_TS.format("CASE WHEN outcome = 'unmatched_receipt' THEN r ELSE p END")} AS DATE) AS day,
        outcome, count(*) AS rows
 FROM result GROUP BY ALL"""
+
+ORDER_PAYMENT_CHANNELS_DAILY_SQL = f"""
+WITH {_MATCH}, ranked AS (
+  SELECT CAST({_TS.format('p')} AS DATE) AS day, pay_channel, r - p AS lag_s,
+         row_number() OVER (PARTITION BY p // 86400, pay_channel ORDER BY r - p) AS k,
+         count(*) OVER (PARTITION BY p // 86400, pay_channel) AS n
+  FROM result WHERE outcome = 'matched')
+SELECT day, pay_channel, n AS matched, lag_s AS median_lag_s FROM ranked WHERE k = (n + 1) // 2"""

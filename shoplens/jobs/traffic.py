@@ -116,6 +116,21 @@ def top_viewers_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.top_viewers_hourly(page_view_log(spark, data_dir))
 
 
+def repeat_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors of the past week and those who came on two or more days, per UTC day."""
+    return plan.repeat_visitors_daily(page_view_log(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, separated by 30 minutes without activity."""
+    return plan.user_sessions(behavior_log(spark, data_dir))
+
+
+def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, carters and buyers per item."""
+    return plan.item_purchase_funnel(behavior_log(spark, data_dir))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _VIEWS = """views AS (
@@ -230,3 +245,32 @@ WITH {_VIEWS}, per_user AS (
 SELECT window_start, window_end, rank, user_id, views, items
 FROM (SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY views DESC, user_id) AS INTEGER) AS rank
       FROM per_user) WHERE rank <= 10"""
+
+REPEAT_VISITORS_DAILY_SQL = """
+WITH seen AS (SELECT DISTINCT user_id, CAST(make_timestamp(epoch_s * 1000000) AS DATE) AS d FROM user_behavior WHERE behavior = 'pv'),
+per_user AS (
+  SELECT days.d AS day, user_id, count(*) AS n
+  FROM (SELECT DISTINCT d FROM seen) days JOIN seen ON seen.d BETWEEN days.d - 6 AND days.d GROUP BY ALL)
+SELECT day, count(*) AS visitors, count(*) FILTER (WHERE n >= 2) AS repeat_visitors FROM per_user GROUP BY day"""
+
+USER_SESSIONS_SQL = """
+WITH gaps AS (
+  SELECT *, epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s) AS gap FROM user_behavior),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > 1800)
+            OVER (PARTITION BY user_id ORDER BY epoch_s RANGE UNBOUNDED PRECEDING) AS k FROM gaps)
+SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS session_start, make_timestamp(max(epoch_s) * 1000000) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'buy') AS purchases, count(DISTINCT item_id) AS items
+FROM numbered GROUP BY user_id, k"""
+
+ITEM_PURCHASE_FUNNEL_SQL = """
+WITH viewed AS (SELECT item_id, user_id, min(epoch_s) AS t FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL),
+carted AS (
+  SELECT item_id, user_id, min(epoch_s) AS t FROM user_behavior b JOIN viewed v USING (item_id, user_id)
+  WHERE behavior = 'cart' AND epoch_s >= v.t GROUP BY ALL),
+bought AS (
+  SELECT DISTINCT item_id, user_id FROM user_behavior b JOIN carted c USING (item_id, user_id)
+  WHERE behavior = 'buy' AND epoch_s >= c.t)
+SELECT item_id, count(*) AS viewers, count(carted.user_id) AS carters, count(bought.user_id) AS buyers
+FROM viewed LEFT JOIN carted USING (item_id, user_id) LEFT JOIN bought USING (item_id, user_id) GROUP BY item_id"""

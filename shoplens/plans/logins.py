@@ -159,7 +159,7 @@ def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s:
         | ((micros("ts") - micros("prev_ts")) > horizon)
     )
     marked = seq.withColumn("_start_us", F.when(starts, micros("ts")))
-    pieces = carry_forward_max(marked, ["user_id"], order, "_start_us", "piece")
+    pieces = carry_forward_max(marked, ["user_id"], [*order, F.asc_nulls_last("_start_us")], "_start_us", "piece")
     # A piece holds its failures and the non-failure right after them, if any.
     relevant = pieces.where(
         F.col("piece").isNotNull() & (is_fail | F.col("prev_event_type").eqNullSafe(F.lit(FAIL)))

@@ -13,7 +13,8 @@ Columns: outcome, tx_id, order_id, pay_ts, receipt_ts, pay_channel.
 lies in a band around it (``-before <= receipt - pay <= after``).  The join
 key is the transaction id *and* a time bucket: each payment is copied into
 the one or two buckets its band touches, so a transaction id repeated
-millions of times never forms one join group larger than a bucket.
+millions of times never forms one join group larger than a bucket.  One full
+outer join gives all outcomes, so each log is read once.
 
 ``reconcile_one_to_one`` uses each payment and each receipt at most once,
 greedily in time order.  A transaction's rows split into independent
@@ -66,21 +67,6 @@ def _result(df: DataFrame, outcome: str) -> DataFrame:
     return df.select(F.lit(outcome).alias("outcome"), *[c.alias(n) for n, c in cols.items()])
 
 
-def matched_in_band(
-    pays: DataFrame, receipts: DataFrame, before_s: float, after_s: float, bucket_s: float = BUCKET_S
-) -> DataFrame:
-    """All (payment, receipt) pairs of one transaction id within the band."""
-    before, after, bucket = to_micros(before_s), to_micros(after_s), to_micros(bucket_s)
-    p_us = micros("pay_ts")
-    px = pays.withColumn(
-        "_bucket", F.explode(F.sequence(floor_div(p_us - before, bucket), floor_div(p_us + after, bucket)))
-    )
-    rx = receipts.withColumn("_bucket", floor_div(micros("receipt_ts"), bucket))
-    lag = micros(rx["receipt_ts"]) - micros(px["pay_ts"])
-    cond = (px["tx_id"] == rx["tx_id"]) & (px["_bucket"] == rx["_bucket"]) & (lag >= -before) & (lag <= after)
-    return px.join(rx, cond).select(px["order_id"], px["tx_id"], px["pay_ts"], rx["pay_channel"], rx["receipt_ts"])
-
-
 def order_receipt_match(
     orders: DataFrame,
     receipts: DataFrame,
@@ -90,18 +76,31 @@ def order_receipt_match(
 ) -> DataFrame:
     """Band join of payments and receipts on tx_id with all three outcomes.
     ``before_s = after_s = None`` matches on tx_id alone (no time limit)."""
-    pays, recs = pay_rows(orders), receipt_rows(receipts)
     if before_s is None and after_s is None:
         return reconcile_payments_unbounded(orders, receipts)
-    pairs = matched_in_band(pays, recs, before_s, after_s, bucket_s)
-    # whether a row matched depends only on its transaction id and time
-    unmatched_pays = pays.join(pairs.select("tx_id", "pay_ts").distinct(), ["tx_id", "pay_ts"], "left_anti")
-    unmatched_recs = recs.join(pairs.select("tx_id", "receipt_ts").distinct(), ["tx_id", "receipt_ts"], "left_anti")
-    return (
-        _result(pairs, MATCHED)
-        .unionByName(_result(unmatched_pays, UNMATCHED_PAY))
-        .unionByName(_result(unmatched_recs, UNMATCHED_RECEIPT))
+    before, after = to_micros(before_s), to_micros(after_s)
+    bucket = max(to_micros(bucket_s), before + after)  # a payment's band touches two buckets at most
+    paid = micros("pay_ts")
+    pays = pay_rows(orders).select(
+        "*", floor_div(paid - before, bucket).alias("_first"), floor_div(paid + after, bucket).alias("_last")
+    )
+    pays = pays.withColumn("_bucket", F.explode(F.array_distinct(F.array("_first", "_last")))).alias("p")
+    recs = receipt_rows(receipts).withColumn("_bucket", floor_div(micros("receipt_ts"), bucket)).alias("r")
+    lag = micros("r.receipt_ts") - micros("p.pay_ts")
+    same = (F.col("p.tx_id") == F.col("r.tx_id")) & (F.col("p._bucket") == F.col("r._bucket")) & lag.between(-before, after)
+    outcome = (
+        F.when(F.col("p.tx_id").isNull(), UNMATCHED_RECEIPT).when(F.col("r.tx_id").isNull(), UNMATCHED_PAY).otherwise(MATCHED)
     )
+    rows = pays.join(recs, same, "full").select(
+        outcome.alias("outcome"), F.coalesce("p.tx_id", "r.tx_id").alias("tx_id"), "order_id", "pay_ts", "receipt_ts", "pay_channel",
+        F.col("p._bucket").eqNullSafe(F.col("_first")).alias("_in_first"),
+        F.col("p._bucket").eqNullSafe(F.col("_last")).alias("_in_last"),
+    )
+    # a payment is unmatched only if it found no receipt in either bucket
+    alone = F.least(F.count_if("_in_first"), F.count_if("_in_last"))
+    times = F.when(F.col("outcome") == UNMATCHED_PAY, alone).otherwise(F.count("*"))
+    counted = rows.groupBy(*RESULT_COLUMNS).agg(times.cast("int").alias("_times"))
+    return counted.select(*RESULT_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy")).drop("_copy")
 
 
 def reconcile_payments_unbounded(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -179,7 +178,7 @@ def reconcile_one_to_one(
     seq = with_previous(rows, ["tx_id"], order, ["ts"])
     start = F.col("prev_ts").isNull() | ((micros("ts") - micros("prev_ts")) > max(before, after))
     seq = seq.withColumn("_start", F.when(start, micros("ts")))
-    pieces = carry_forward_max(seq, ["tx_id"], order, "_start", "piece")
+    pieces = carry_forward_max(seq, ["tx_id"], [*order, F.asc_nulls_last("_start")], "_start", "piece")
     by_piece = Window.partitionBy("tx_id", "piece")
     sized = pieces.withColumn("_pays", F.sum(1 - F.col("_kind")).over(by_piece)).withColumn(
         "_recs", F.sum("_kind").over(by_piece)
@@ -253,3 +252,12 @@ def reconciliation_daily(result: DataFrame) -> DataFrame:
     its receipt when unmatched."""
     day = utc_day(F.when(F.col("outcome") == UNMATCHED_RECEIPT, F.col("receipt_ts")).otherwise(F.col("pay_ts")))
     return result.groupBy(day.alias("day"), "outcome").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def order_payment_channels_daily(result: DataFrame) -> DataFrame:
+    """Matched pairs per UTC day of payment and pay channel, with the median
+    seconds from payment to receipt (the lower one of two middle values)."""
+    lag = floor_div(micros("receipt_ts") - micros("pay_ts"), to_micros(1))
+    matched = result.where(F.col("outcome") == MATCHED).select(utc_day("pay_ts").alias("day"), "pay_channel", lag.alias("lag_s"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_s)").cast("long")
+    return matched.groupBy("day", "pay_channel").agg(F.count("*").alias("matched"), median.alias("median_lag_s"))

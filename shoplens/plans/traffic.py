@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bitmap import DEFAULT_BITS, bitmap_offset
 from ..functions.time import floor_div, micros, to_micros, utc_day, utc_text
+from ..operators.sequence import carry_forward_max, with_previous
 from ..operators.sketches import frequent_items
 from ..operators.topk import top_n
 from ..operators.windows import sliding_counts, tumbling_agg
@@ -251,3 +252,53 @@ def top_viewers_hourly(views: DataFrame, n: int = 10, size_s: float = HOUR) -> D
     )
     ranked = top_n(per_user, ["window_start"], [F.desc("views"), F.asc("user_id")], n)
     return ranked.select("window_start", "window_end", "rank", "user_id", "views", "items")
+
+
+def repeat_visitors_daily(views: DataFrame, days: int = 7) -> DataFrame:
+    """Per UTC day with views: users who viewed in the ``days`` days up to it,
+    and those of them who did so on two or more days."""
+    seen = views.select("user_id", utc_day().alias("seen")).distinct()
+    by_user = Window.partitionBy("user_id").orderBy("seen")
+    # a day of views counts until the user's next one takes over or the period ends
+    until = F.least(F.date_add("seen", days - 1), F.date_sub(F.lead("seen").over(by_user), 1))
+    repeats_until = F.date_add(F.lag("seen").over(by_user), days - 1)
+    spans = seen.select("seen", repeats_until.alias("repeats_until"), F.date_diff(until, "seen").alias("_more"))
+    each = spans.select("seen", "repeats_until", F.explode(F.sequence(F.lit(0), "_more")).alias("_after"))
+    daily = each.groupBy(F.date_add("seen", F.col("_after")).alias("day")).agg(
+        F.count("*").alias("visitors"),
+        F.count_if(F.date_add("seen", F.col("_after")) <= F.col("repeats_until")).alias("repeat_visitors"),
+        F.min("_after").alias("_since_views"),
+    )
+    return daily.where(F.col("_since_views") == 0).drop("_since_views")
+
+
+def user_sessions(clicks: DataFrame, pause_s: float = 1800) -> DataFrame:
+    """Visits of each user: runs of events with no pause above ``pause_s``."""
+    events = with_previous(clicks, ["user_id"], [F.asc("ts")], ["ts"])
+    pause = micros("ts") - micros("prev_ts")
+    started = F.when(pause.isNull() | (pause > to_micros(pause_s)), F.col("ts"))
+    order = [F.asc("ts"), F.asc_nulls_last("started")]
+    visits = carry_forward_max(events.withColumn("started", started), ["user_id"], order, "started", "session_start")
+    return visits.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count("*").alias("events"),
+        F.count_if(F.col("behavior") == PAGE_VIEW).alias("views"),
+        F.count_if(F.col("behavior") == "buy").alias("purchases"),
+        F.count_distinct("item_id").alias("items"),
+    )
+
+
+def item_purchase_funnel(clicks: DataFrame) -> DataFrame:
+    """Per item: users who viewed it, who then put it in the cart, and who then bought it."""
+    keys = ["item_id", "user_id"]
+    viewed = page_view_rows(clicks).groupBy(*keys).agg(F.min("ts").alias("since"))
+
+    def next_step(behavior: str, reached: DataFrame) -> DataFrame:
+        later = keep_behavior(clicks, behavior).join(reached, keys).where(F.col("ts") >= F.col("since"))
+        return later.groupBy(*keys).agg(F.min("ts").alias("since"))
+
+    carted = next_step("cart", viewed)
+    steps = {"viewers": viewed, "carters": carted, "buyers": next_step("buy", carted)}
+    counts = [users.groupBy("item_id").agg(F.count("*").alias(name)) for name, users in steps.items()]
+    funnel = counts[0].join(counts[1], "item_id", "left").join(counts[2], "item_id", "left")
+    return funnel.fillna(0, ["carters", "buyers"])

@@ -46,3 +46,8 @@ def test_page_view_filter_is_pushed_to_the_scan(spark):
 def test_top_n_is_limited_before_the_shuffle(spark):
     plan = plan_text(traffic.hot_items_ranked(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_reconciliation_reads_each_log_once(spark):
+    plan = plan_text(orders.reconciliation_daily(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 2
