@@ -9,28 +9,23 @@ Events of a key are taken in (time, failures first, tie column) order.
   any other event up to the deadline cancels it; when time passes the
   deadline (or input ends) a burst of at least two failures is reported.
 
-Bursts are anchored and never overlap, so they need a sequential fold.  The
-fold only ever spans a *piece*: a run of failures with no gap above the
-horizon, plus the event that ends it.  A piece starts at a failure whose
-predecessor is missing, is not a failure, or lies more than the horizon
-before it; nothing before that point can affect what follows.  Pieces are
-found with bucketed window functions; each piece with two or more failures
-is cut into hour chunks, each gathered as one sorted array and folded with
-a higher-order function (the JVM, no Python), round by round with the open
-burst carried from chunk to chunk.
+Bursts are anchored and never overlap, so where one starts depends on those
+before it.  That reaches back only to the start of a *piece*: a run of
+failures with no gap above the horizon, plus the event that ends it.  Pieces
+are found with bucketed window functions, counted per moment and cut into
+hour chunks.  Chunks are walked with higher-order functions, all at once: a
+chunk first says which burst is open at its end for each way of entering it,
+and following these summaries tells every chunk how it is entered.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import floor_div, micros, to_micros, utc_day
 from ..operators.sequence import carry_forward_max, with_previous
 from ..operators.windows import tumbling_agg
-from ..sources.sinks import ensure_checkpoint_dir
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -87,52 +82,62 @@ def login_fail_pairs_by_ip(events: DataFrame, horizon_s: float = HORIZON_S) -> D
     )
 
 
-STATE_TYPE = "struct<anchor:bigint,n:bigint,first:bigint,last:bigint>"
-BURSTS_TYPE = "array<struct<first:bigint,last:bigint,n:bigint>>"
 CHUNK_S = 3600
+PART_TYPE = "array<struct<anchor:bigint,fails:bigint,last:bigint,cancelled:boolean>>"
 
 
-def _fold_bursts(events, horizon_us: int, state, ends_piece):
-    """Fold a chunk of a piece, its events sorted by (time, failures first),
-    starting from ``state`` (the burst left open by the previous chunk).
-
-    The accumulator holds the open burst (anchor, count, first, last) and the
-    bursts closed so far; an event past the deadline closes the open burst,
-    a failure opens or joins one, any other event cancels it.  Returns the
-    closed bursts and the burst still open, which the end of the piece
-    (``ends_piece``) closes too."""
-
-    def burst(acc):
-        return F.struct(acc["first"].alias("first"), acc["last"].alias("last"), acc["n"].alias("n"))
-
-    def step(acc, x):
-        closing = acc["anchor"].isNotNull() & (x["us"] > acc["anchor"] + F.lit(horizon_us))
-        kept = F.when(closing & (acc["n"] >= 2), F.concat(acc["out"], F.array(burst(acc)))).otherwise(acc["out"])
-        still_open = acc["anchor"].isNotNull() & ~closing
-        is_fail = x["rank"] == 0
-        null_long = F.lit(None).cast("long")
-        return F.struct(
-            F.when(is_fail & still_open, acc["anchor"]).when(is_fail, x["us"]).otherwise(null_long).alias("anchor"),
-            F.when(is_fail & still_open, acc["n"] + 1).when(is_fail, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")).alias("n"),
-            F.when(is_fail & still_open, acc["first"]).when(is_fail, x["us"]).otherwise(null_long).alias("first"),
-            F.when(is_fail, x["us"]).otherwise(null_long).alias("last"),
-            kept.alias("out"),
-        )
-
-    def finish(acc):
-        open_burst = acc["anchor"].isNotNull() & (acc["n"] >= 2)
-        out = F.when(ends_piece & open_burst, F.concat(acc["out"], F.array(burst(acc)))).otherwise(acc["out"])
-        left_open = F.struct(acc["anchor"].alias("anchor"), acc["n"].alias("n"), acc["first"].alias("first"), acc["last"].alias("last"))
-        return F.struct(out.alias("out"), F.when(~ends_piece, left_open).alias("state"))
-
-    start = F.struct(
-        state["anchor"].alias("anchor"),
-        F.coalesce(state["n"], F.lit(0).cast("long")).alias("n"),
-        state["first"].alias("first"),
-        state["last"].alias("last"),
-        F.array().cast(BURSTS_TYPE).alias("out"),
-    )
-    return F.aggregate(events, start, step, finish)
+def _last_anchor(moments: Column, anchor: Column, horizon_us: int) -> Column:
+    """The burst that is open after ``moments`` if the one at ``anchor`` was open before."""
+    fails = F.filter(moments, lambda x: x["fails"] > 0)
+    return F.aggregate(fails, anchor, lambda a, x: F.when(x["us"] > a + F.lit(horizon_us), x["us"]).otherwise(a))
+
+
+def _parts_of_bursts(moments: Column, anchor: Column, horizon_us: int) -> Column:
+    """The bursts of a chunk as far as they lie in it; the one at ``anchor`` may reach into it."""
+
+    def part(anchor: Column, fails: Column, last: Column, cancelled: Column) -> Column:
+        return F.struct(anchor.alias("anchor"), fails.alias("fails"), last.alias("last"), cancelled.alias("cancelled"))
+
+    def step(acc: Column, x: Column) -> Column:
+        now = acc["now"]
+        within = F.coalesce(x["us"] <= now["anchor"] + F.lit(horizon_us), F.lit(False))
+        last = F.when(x["fails"] > 0, x["us"]).otherwise(now["last"])
+        joined = part(now["anchor"], now["fails"] + x["fails"], last, now["cancelled"] | x["other"])
+        opens = ~within & (x["fails"] > 0)
+        following = F.when(within, joined).when(opens, part(x["us"], x["fails"], x["us"], x["other"])).otherwise(now)
+        return F.struct(following.alias("now"), F.when(opens, F.array_append(acc["done"], now)).otherwise(acc["done"]).alias("done"))
+
+    before = part(anchor, F.lit(0).cast("long"), F.lit(None).cast("long"), F.lit(False))
+    start = F.struct(before.alias("now"), F.array().cast(PART_TYPE).alias("done"))
+    return F.aggregate(moments, start, step, lambda acc: F.array_append(acc["done"], acc["now"]))
+
+
+def _open_bursts(chunks: DataFrame, horizon_us: int, chunk_us: int) -> DataFrame:
+    """``(user_id, piece, chunk, anchor)``: the burst open when a piece enters its second and later chunks.
+
+    The first burst that opens in a chunk does so within the horizon of the
+    chunk's start, or at the first failure after that.  Each chunk says where
+    every such opening leads, so chunks are walked side by side, and only
+    these short summaries are followed in order.
+    """
+    start = F.col("chunk") * chunk_us
+    going_on = chunks.where(F.element_at("moments", -1)["us"] >= start + chunk_us - horizon_us)
+    times = F.transform(F.filter("moments", lambda x: x["fails"] > 0), lambda x: x["us"])
+    early = F.filter(times, lambda us: us < start + horizon_us)
+    openings = F.slice(times, 1, F.size(early) + 1)
+    leads = F.transform(openings, lambda us: F.struct(us.alias("us"), _last_anchor(F.col("moments"), us, horizon_us).alias("anchor")))
+    summaries = going_on.select("user_id", "piece", F.struct("chunk", leads.alias("leads")).alias("summary"))
+
+    def follow(acc: Column, x: Column) -> Column:
+        anchor = F.element_at(acc, -1)["anchor"]
+        reached = F.filter(x["leads"], lambda lead: F.coalesce(lead["us"] > anchor + F.lit(horizon_us), F.lit(True)))
+        after = F.coalesce(F.get(reached, F.lit(0))["anchor"], anchor)
+        return F.array_append(acc, F.struct((x["chunk"] + 1).alias("chunk"), after.alias("anchor")))
+
+    nothing = F.array(F.struct(F.lit(None).cast("long").alias("chunk"), F.lit(None).cast("long").alias("anchor")))
+    followed = F.aggregate(F.sort_array(F.collect_list("summary")), nothing, follow)
+    by_piece = summaries.groupBy("user_id", "piece").agg(followed.alias("open"))
+    return by_piece.select("user_id", "piece", F.inline("open")).where("chunk IS NOT NULL")
 
 
 def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s: float = CHUNK_S) -> DataFrame:
@@ -140,68 +145,38 @@ def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s:
     first, with no other event between: user_id, first_fail_ts,
     last_fail_ts, fails, msg.
 
-    Pieces are cut into ``chunk_s`` chunks, each gathered as one sorted
-    array.  Chunks are folded in rounds: round k folds every piece's k-th
-    chunk, starting from the burst the previous chunk left open.  Most pieces
-    fit in one chunk, so one round usually suffices; a failure run that
-    never pauses takes one round per chunk it spans, and no task ever holds
-    more than one chunk of one user.  The chunks and each round's result are
-    checkpointed, so rounds read them instead of recomputing their lineage;
-    choose ``chunk_s`` so that rounds stay few (an hour of events per user
-    fits comfortably in a task)."""
+    A user's events are counted per moment first, so a chunk holds at most
+    one entry per distinct time in ``chunk_s``, however fast the attack, and
+    all chunks of an attack are walked side by side in one plan."""
     horizon = to_micros(horizon_s)
+    chunk = max(to_micros(chunk_s), horizon)  # a piece then never skips a chunk
     order = _order("ip")
     seq = with_previous(events.select("user_id", "ip", "event_type", "ts"), ["user_id"], order, ["event_type", "ts"])
-    is_fail = F.col("event_type") == FAIL
-    starts = is_fail & (
-        F.col("prev_ts").isNull()
-        | ~F.col("prev_event_type").eqNullSafe(F.lit(FAIL))
-        | ((micros("ts") - micros("prev_ts")) > horizon)
-    )
-    marked = seq.withColumn("_start_us", F.when(starts, micros("ts")))
+    is_fail = F.coalesce(F.col("event_type") == FAIL, F.lit(False))
+    follows = F.col("prev_event_type").eqNullSafe(F.lit(FAIL)) & ((micros("ts") - micros("prev_ts")) <= horizon)
+    marked = seq.withColumn("_start_us", F.when(is_fail & ~follows, micros("ts")))
     pieces = carry_forward_max(marked, ["user_id"], [*order, F.asc_nulls_last("_start_us")], "_start_us", "piece")
-    # A piece holds its failures and the non-failure right after them, if any.
-    relevant = pieces.where(
-        F.col("piece").isNotNull() & (is_fail | F.col("prev_event_type").eqNullSafe(F.lit(FAIL)))
-    ).select("user_id", "piece", micros("ts").alias("_us"), _failures_first().alias("_rank"))
-    chunks = relevant.groupBy("user_id", "piece", floor_div(F.col("_us"), to_micros(chunk_s)).alias("_chunk")).agg(
-        F.count_if(F.col("_rank") == 0).alias("_f"),
-        F.sort_array(F.collect_list(F.struct(F.col("_us").alias("us"), F.col("_rank").alias("rank")))).alias("_events"),
+    # A piece holds its failures and the other event that follows within the horizon, if any.
+    moments = pieces.where(is_fail | follows).groupBy("user_id", "piece", micros("ts").alias("us")).agg(
+        F.count_if(is_fail).alias("fails"), F.bool_or(~is_fail).alias("other")
+    )
+    chunks = moments.groupBy("user_id", "piece", floor_div(F.col("us"), chunk).alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("us", "fails", "other"))).alias("moments")
     )
-    by_piece = Window.partitionBy("user_id", "piece")
-    chunks = (
-        chunks.withColumn("_piece_fails", F.sum("_f").over(by_piece))
-        .where(F.col("_piece_fails") >= 2)
-        .withColumn("_k", F.row_number().over(by_piece.orderBy("_chunk")) - 1)
-        .withColumn("_ends", F.col("_k") == F.count(F.lit(1)).over(by_piece) - 1)
-        .select("user_id", "piece", "_k", "_ends", "_events")
+    entered = chunks.join(_open_bursts(chunks, horizon, chunk), ["user_id", "piece", "chunk"], "left")
+    parts = entered.select("user_id", "chunk", F.inline(_parts_of_bursts(F.col("moments"), F.col("anchor"), horizon)))
+    # single failures are dropped early unless their burst may reach into another chunk
+    inside = floor_div(F.col("anchor"), chunk).eqNullSafe(floor_div(F.col("anchor") + horizon, chunk))
+    parts = parts.where(F.col("anchor").isNotNull() & ((F.col("fails") > 1) | ~inside))
+    bursts = parts.groupBy("user_id", "anchor").agg(
+        F.sum("fails").alias("fails"), F.max("last").alias("last"), F.bool_or("cancelled").alias("cancelled")
     )
-    ensure_checkpoint_dir(events.sparkSession)
-    chunks = chunks.checkpoint()
-    rounds = []
-    carried = None
-    k = 0
-    while True:
-        todo = chunks.where(F.col("_k") == k)
-        if carried is None:
-            todo = todo.withColumn("_state", F.lit(None).cast(STATE_TYPE))
-        else:
-            todo = todo.join(carried, ["user_id", "piece"])
-        folded = todo.select(
-            "user_id", "piece", "_ends", _fold_bursts(F.col("_events"), horizon, F.col("_state"), F.col("_ends")).alias("_r")
-        ).checkpoint()
-        rounds.append(folded.select("user_id", F.explode("_r.out").alias("_b")))
-        carried = folded.where(~F.col("_ends")).select("user_id", "piece", F.col("_r.state").alias("_state"))
-        if carried.isEmpty():
-            break
-        k += 1
-    found = reduce(DataFrame.unionByName, rounds)
     prefix, suffix = BURST_TEXT.split("{n}")
-    return found.select(
+    return bursts.where("fails > 1 AND NOT cancelled").select(
         "user_id",
-        F.timestamp_micros("_b.first").alias("first_fail_ts"),
-        F.timestamp_micros("_b.last").alias("last_fail_ts"),
-        F.col("_b.n").alias("fails"),
+        F.timestamp_micros("anchor").alias("first_fail_ts"),
+        F.timestamp_micros("last").alias("last_fail_ts"),
+        "fails",
         F.concat(
             F.lit(prefix.format(horizon=_fmt_seconds(horizon_s))), F.col("fails").cast("string"), F.lit(suffix)
         ).alias("msg"),
