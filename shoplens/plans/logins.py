@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.time import floor_div, micros, to_micros, utc_day
 from ..operators.sequence import carry_forward_max, with_previous
 from ..operators.windows import tumbling_agg
+from ..sources.sinks import ensure_checkpoint_dir
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -146,8 +147,9 @@ def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s:
     last_fail_ts, fails, msg.
 
     A user's events are counted per moment first, so a chunk holds at most
-    one entry per distinct time in ``chunk_s``, however fast the attack, and
-    all chunks of an attack are walked side by side in one plan."""
+    one entry per distinct time in ``chunk_s``, however fast the attack.  All
+    chunks are walked side by side, in the same few Spark jobs however long
+    the attack."""
     horizon = to_micros(horizon_s)
     chunk = max(to_micros(chunk_s), horizon)  # a piece then never skips a chunk
     order = _order("ip")
@@ -163,6 +165,8 @@ def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s:
     chunks = moments.groupBy("user_id", "piece", floor_div(F.col("us"), chunk).alias("chunk")).agg(
         F.sort_array(F.collect_list(F.struct("us", "fails", "other"))).alias("moments")
     )
+    ensure_checkpoint_dir(events.sparkSession)
+    chunks = chunks.checkpoint()  # read twice below
     entered = chunks.join(_open_bursts(chunks, horizon, chunk), ["user_id", "piece", "chunk"], "left")
     parts = entered.select("user_id", "chunk", F.inline(_parts_of_bursts(F.col("moments"), F.col("anchor"), horizon)))
     # single failures are dropped early unless their burst may reach into another chunk
