@@ -152,12 +152,14 @@ def find_all(texts: list[str], model: Tagger) -> list[list[tuple[str, int, int,
 def fit_tagger(documents: DataFrame) -> Tagger:
     """Train the tagger on what the patterns find in a sample of ``documents``.
 
-    The sample holds at most ``TRAINING_DOCUMENTS`` texts with digits or ``@``,
-    chosen by a hash.  In half of the phone numbers the country sign is masked,
+    The sample holds at most ``TRAINING_DOCUMENTS`` different texts with digits
+    or ``@``, those with the smallest hashes; only their texts are gathered.  In half of the phone numbers the country sign is masked,
     so that the tagger learns to do without.
     """
-    telling = documents.select("text").where(F.col("text").rlike("[0-9@]"))
-    rows = telling.orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS).collect()
+    telling = documents.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("mark"))
+    marks = [r.mark for r in telling.select("mark").distinct().orderBy("mark").limit(TRAINING_DOCUMENTS).collect()]
+    sample = telling.where(F.col("mark") <= max(marks, default=0)).groupBy("mark").agg(F.min("text").alias("text"))
+    rows = sorted(sample.collect())
     all_windows, all_tags = [np.zeros((0, WINDOW), int)], [np.zeros((0, WINDOW), int)]
     for row in rows:
         text = row.text
