@@ -42,6 +42,11 @@ def test_phrases_and_notices(spark):
     assert licenses.scan(df.limit(0)).collect() == []
 
 
+def test_capitals_belong_to_their_words(spark):
+    df = spark.createDataFrame([("The MIT License, ÜBER alles",)], "text string")
+    assert df.select(licenses.words(df.text)).first()[0] == ["the", "mit", "license", "ÜBER", "alles"]
+
+
 def test_all_small_documents(spark):
     df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     texts = {r.doc_id: r.text for r in df.select("doc_id", "text").collect()}
