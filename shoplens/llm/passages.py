@@ -1,9 +1,10 @@
 """Removing passages of several lines that repeat across documents.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of
-neighbouring lines says so, so equal passages are cut alike wherever they
-stand.  A line as long as a passage is a chunk of its own.  Chunks whose hash
-repeats are compared byte by byte, and all but the first copy are removed.
+Every two neighbouring lines are looked up together, blank lines between them
+included, and so is every line as long as a passage.  What stands at an earlier
+place too goes.  A repeated run of lines consists of repeated pairs, so it goes
+from its first line to its last, whatever surrounds it.  Equal hashes are
+compared byte by byte.
 """
 
 from __future__ import annotations
@@ -14,94 +15,93 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from shoplens.llm.columns import saved, task_column
 
-CUT_EVERY = 2  # lines between cuts, on average
 PASSAGE_WORDS = 50  # a single line counts as a passage from this length on
-MIXER = 0x9E3779B97F4A7C15  # odd 64-bit number that spreads the bits of a line's hash
-CHUNK = StructType([StructField("place", IntegerType()), StructField("hash", LongType()), StructField("chunk", StringType())])
+SHORTER = StructType([StructField("text", StringType()), StructField("removed", LongType())])
 
 
-def chunks(text: str) -> list[str]:
-    """The text cut into runs of lines; joined by line ends they give the text again."""
-    found: list[list[str]] = []
-    before, alone = 0, True
-    for line in text.split("\n"):
-        own = xxhash.xxh64_intdigest(line)
-        long = line.count(" ") + 1 >= PASSAGE_WORDS
-        rolled = (before * MIXER + own) * MIXER % 2**64
-        if alone or long or (rolled >> 32) % CUT_EVERY == 0:
-            found.append([])
-        found[-1].append(line)
-        before, alone = own, long
-    return ["\n".join(lines) for lines in found]
+def units(lines: list[str]) -> list[tuple[int, int]]:
+    """First and last line of every pair of neighbouring lines with text, and of every line of passage length."""
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    long = [(i, i) for i in filled if lines[i].count(" ") + 1 >= PASSAGE_WORDS]
+    return [*zip(filled, filled[1:]), *long]
 
 
-def is_passage(chunk: str) -> bool:
-    return ("\n" in chunk.strip() or chunk.count(" ") + 1 >= PASSAGE_WORDS) and not chunk.isspace()
+def unit_hashes(text: Column | str) -> Column:
+    """The hashes of a text's units, in order."""
 
+    def make() -> Callable[[pa.Array], pa.Array]:
+        def hashes(text: str | None) -> list[int]:
+            lines = (text or "").split("\n")
+            return [xxhash.xxh64_intdigest("\n".join(lines[a : b + 1])) - 2**63 for a, b in units(lines)]
 
-def repeatable_chunks(text: Column | str, with_text: bool) -> Column:
-    """Place, hash and, if asked for, text of the chunks of several lines or passage length."""
+        return lambda texts: pa.array(map(hashes, texts.to_pylist()), pa.list_(pa.int64()))
 
-    def make() -> Callable[[pa.Array], pa.Array]:
-        def cut(text: str | None) -> list[dict]:
-            return [
-                {
-                    "place": i,
-                    "hash": xxhash.xxh64_intdigest(c) - 2**63,
-                    "chunk": c if with_text else None,
-                }
-                for i, c in enumerate(chunks(text or ""))
-                if is_passage(c)
-            ]
+    return task_column(make, ArrayType(LongType()))(text)
+
+
+def unit_texts(text: Column, places: Column) -> Column:
+    """The texts of the units at ``places``."""
+
+    def make() -> Callable[..., pa.Array]:
+        def cut(text: str | None, places: list[int]) -> list[str]:
+            lines = (text or "").split("\n")
+            found = units(lines)
+            return ["\n".join(lines[found[p][0] : found[p][1] + 1]) for p in places]
 
-        kind = pa.list_(pa.struct([("place", pa.int32()), ("hash", pa.int64()), ("chunk", pa.string())]))
-        return lambda texts: pa.array(map(cut, texts.to_pylist()), kind)
+        return lambda texts, places: pa.array(map(cut, texts.to_pylist(), places.to_pylist()), pa.list_(pa.string()))
 
-    return task_column(make, ArrayType(CHUNK))(text)
+    return task_column(make, ArrayType(StringType()))(text, places)
 
 
-def without_chunks(text: Column, places: Column) -> Column:
-    """The text without the chunks at ``places``; null or empty places leave it as it is."""
+def without_units(text: Column, places: Column) -> Column:
+    """The text without the lines of the units at ``places``, and how many runs of lines that took out."""
 
     def make() -> Callable[..., pa.Array]:
-        def strip(text: str | None, places: list[int] | None) -> str | None:
+        def strip(text: str | None, places: list[int] | None) -> dict:
             if not text or not places:
-                return text
-            gone = frozenset(places)
-            return "\n".join(c for i, c in enumerate(chunks(text)) if i not in gone)
+                return {"text": text, "removed": 0}
+            lines = text.split("\n")
+            found = units(lines)
+            gone = {i for p in places for i in range(found[p][0], found[p][1] + 1)}
+            kept = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+            return {"text": kept, "removed": sum(i - 1 not in gone for i in gone)}
 
-        return lambda texts, places: pa.array(map(strip, texts.to_pylist(), places.to_pylist()), pa.string())
+        kind = pa.struct([("text", pa.string()), ("removed", pa.int64())])
+        return lambda texts, places: pa.array(map(strip, texts.to_pylist(), places.to_pylist()), kind)
 
-    return task_column(make, StringType())(text, places)
+    return task_column(make, SHORTER)(text, places)
 
 
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages taken out of ``text``, and how many in ``removed_passages``.
 
-    The copy in the document with the smallest ``doc_id`` stays.  Rows equal in
-    id and text count as one document.  Every row stays, with a shorter or
-    empty text at worst; null texts stay null.
+    The copy in the document with the smallest ``doc_id`` stays, and with it
+    the first copy of every line.  Rows equal in id and text count as one
+    document.  Every row stays, with a shorter or empty text at worst; null
+    texts stay null.
     """
     documents = documents.drop("removed_passages")
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text")).alias("document"), F.struct("*").alias("row"))
     text = F.col("row.text")
 
-    cut = keyed.select("document", F.inline(repeatable_chunks(text, with_text=False))).drop("chunk")
-    places = saved(cut.distinct())
-    first = F.min(F.struct("document", "place")).alias("first")
-    repeated = places.groupBy("hash").agg(F.count("*").alias("copies"), first).where("copies > 1")
-
-    texts = keyed.select(F.inline(repeatable_chunks(text, with_text=True))).join(repeated.select("hash"), "hash", "left_semi")
-    equal = texts.groupBy("hash").agg((F.min("chunk") == F.max("chunk")).alias("equal")).where("equal")
-
-    copies = places.join(saved(repeated.join(equal, "hash", "left_semi")), "hash")
-    copies = copies.where(F.struct("document", "place") != F.col("first"))
-    gone = copies.groupBy("document").agg(F.collect_list("place").alias("places"))
-    joined = keyed.join(gone, "document", "left")
-    kept = [F.col(f"row.`{c}`").alias(c) for c in documents.columns if c != "text"]
-    shorter = joined.select(*kept, without_chunks(text, F.col("places")).alias("text"), F.size("places").alias("n"))
-    return shorter.select(*documents.columns, F.greatest("n", F.lit(0)).cast("long").alias("removed_passages"))
+    hashed = saved(keyed.select("document", unit_hashes(text).alias("hashes")).dropDuplicates(["document"]))
+    places = hashed.select("document", F.posexplode("hashes").alias("place", "hash"))
+    repeated = saved(places.groupBy("hash").count().where("count > 1").select("hash"))
+    copies = saved(places.join(repeated, "hash", "left_semi"))
+
+    by_document = copies.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("place", "hash"))).alias("at"))
+    found = keyed.join(saved(by_document), "document")
+    pairs = F.arrays_zip(F.col("at.hash").alias("hash"), unit_texts(text, F.col("at.place")).alias("unit"))
+    texts = found.select(F.inline(pairs).alias("hash", "unit"))
+    equal = texts.groupBy("hash").agg((F.min("unit") == F.max("unit")).alias("equal")).where("equal")
+
+    first = copies.groupBy("hash").agg(F.min(F.struct("document", "place")).alias("first"))
+    later = copies.join(saved(first.join(equal, "hash", "left_semi")), "hash").where(F.struct("document", "place") != F.col("first"))
+    gone = saved(later.groupBy("document").agg(F.collect_list("place").alias("places")))
+    joined = keyed.join(gone, "document", "left").select("row", without_units(text, F.col("places")).alias("shorter"))
+    kept = [F.col("shorter.text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in documents.columns]
+    return joined.select(*kept, F.col("shorter.removed").alias("removed_passages"))

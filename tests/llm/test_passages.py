@@ -1,28 +1,27 @@
 """Removal of repeated passages, on made-up texts."""
 
+import random
 from collections import Counter
 
-from hypothesis import given
-from hypothesis import strategies as st
+import pytest
 
 from shoplens.llm import passages
 
 
-@given(st.text(alphabet=" ab\n", max_size=200))
-def test_chunks_join_to_the_text(text):
-    assert "\n".join(passages.chunks(text)) == text
-
-
 def brute_force(rows):
-    """Walk the documents by id and drop every passage that was seen before."""
+    """Walk the documents by id; lines go that stand in two neighbouring lines, or one long line, seen before."""
     seen, result = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda r: r[0]):
-        kept = []
-        for chunk in passages.chunks(text or ""):
-            if not (passages.is_passage(chunk) and chunk in seen):
-                kept.append(chunk)
-            seen.add(chunk)
-        result[doc_id] = None if text is None else "\n".join(kept)
+        lines, gone = (text or "").split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a, len(lines)):
+                filled = [line for line in lines[a : b + 1] if line.strip()]
+                ends = lines[a].strip() and lines[b].strip()
+                if ends and (len(filled) == 2 or a == b and len(lines[a].split(" ")) >= 50):
+                    run = tuple(lines[a : b + 1])
+                    gone |= set(range(a, b + 1)) if run in seen else set()
+                    seen.add(run)
+        result[doc_id] = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return result
 
 
@@ -38,6 +37,23 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     want = brute_force(rows)
     assert {r.doc_id: r.text for r in got} == want
     assert want[11] == "z" and want[12] == want[13] == "short line"
-    assert sum(line.startswith("line") for line in want[3].split("\n")) < 8
+    assert want[3] == "own start 3\nown end 3"
     assert {r.removed_passages for r in got if r.doc_id in (0, 10, 12, 14, 15)} == {0}
+    assert {r.removed_passages for r in got if r.doc_id in (1, 5, 11)} == {1}
     assert passages.without_repeated_passages(df.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("n_lines, n_words", [(2, 30), (3, 20), (4, 15)])
+def test_short_passages_go_whole_wherever_they_stand(spark, n_lines, n_words):
+    passage = "\n".join(" ".join(f"w{i}x{j}" for j in range(n_words)) for i in range(n_lines))
+    rows = [(i, f"own {i}\nstart {i}\n{passage}\nend {i}") for i in range(30)]
+    got = passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {0: rows[0][1]} | {i: f"own {i}\nstart {i}\nend {i}" for i in range(1, 30)}
+
+
+def test_random_lines(spark):
+    rng = random.Random(5)
+    rows = [(i, "\n".join(rng.choice(["", " ", *"abcdefghijkl"]) for _ in range(rng.randrange(12)))) for i in range(150)]
+    got = passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == brute_force(rows)
+    assert {c for r in got for c in r.text} >= set("abcdefghijkl")
