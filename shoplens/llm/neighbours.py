@@ -15,10 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 128  # vectors that serve as pivots, chosen by a hash
+PIVOTS = 128  # vectors that serve as pivots
+SAMPLED = 2048  # vectors, chosen by a hash, that pivots are taken from
 PREFIX = 64  # nearest pivots that represent a vector
 PROBES = 24  # inverted files read for a query
 RERANKED = 0.1  # share of a block's vectors that is compared exactly
+NEAR_TIE = 64  # footrule distance by which a candidate may miss that share and still be compared
 BLOCK = 4096  # vectors in a block, on average
 QUERY_BLOCK = 4096  # queries that meet a block together, on average
 
@@ -34,6 +36,21 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def spread(units: np.ndarray) -> np.ndarray:
+    """``PIVOTS`` of the vectors, or all, each the farthest from those taken before.
+
+    A large group of near copies would otherwise supply many pivots, which say
+    nothing about the order of all other vectors.
+    """
+    taken: list[int] = []
+    closest = np.full(len(units), -2.0)
+    for _ in range(min(PIVOTS, len(units))):
+        taken.append(int(closest.argmin()))
+        closest = np.maximum(closest, units @ units[taken[-1]])
+        closest[taken] = np.inf
+    return units[taken]
+
+
 def places(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Place of every pivot in each vector's order; ``PREFIX`` for those beyond its prefix."""
     order = np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :PREFIX]
@@ -51,7 +68,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, n: int)
         found = np.unique(np.concatenate([files[p] for p in np.flatnonzero(own < PROBES)]))
         if len(found) > wanted:
             footrule = np.abs(index[found] - own).sum(1)
-            found = found[footrule <= np.partition(footrule, wanted)[wanted]]  # ties stay together
+            found = found[footrule <= np.partition(footrule, wanted)[wanted] + NEAR_TIE]  # near copies stay together
         elif len(found) < n:
             found = np.arange(len(vectors))
         yield found, (vectors[found] * query).sum(1)  # equal vectors get equal scores
@@ -66,10 +83,10 @@ def nearest(vectors: DataFrame, queries: Column, n: int) -> DataFrame:
     """
     key, vector = vectors.columns
     rows = vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).withColumn(vector, F.col(vector).cast("array<double>"))
-    sample = rows.orderBy(F.xxhash64(key, vector)).limit(PIVOTS).collect()
+    sample = rows.orderBy(F.xxhash64(key, vector)).limit(SAMPLED).collect()
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    pivots = unit(np.array([r[vector] for r in sample]))
+    pivots = spread(unit(np.array([r[vector] for r in sample])))
     asked = rows.where(queries)
     n_blocks = -(-rows.count() // BLOCK)
     n_query_blocks = -(-asked.count() // QUERY_BLOCK)

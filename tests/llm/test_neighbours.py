@@ -26,6 +26,22 @@ def test_recall_and_exact_scores(spark):
     assert hits >= 0.9 * len(got)
 
 
+def test_recall_beside_a_large_group_of_near_copies(spark):
+    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    given = np.array([r.embedding for r in df.orderBy("vec_id").limit(2000).collect()], float)
+    noise = np.random.default_rng(3).normal(0, 0.01 * given[0].std(), (1000, given.shape[1]))
+    rows = np.concatenate([given, given[0] + noise])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") % 20 == 7, 5).collect()
+    units = neighbours.unit(rows)
+    hits = [0, 0]  # of other vectors, of the group
+    for query in range(7, 3000, 20):
+        cosines = units @ units[query]
+        cosines[query] = -2
+        hits[query >= 2000] += len({r.vec_id for r in got if r.query_id == query} & set(np.argsort(-cosines)[:5].tolist()))
+    assert hits[0] >= 0.9 * 500 and hits[1] >= 0.9 * 250
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [5.0, 0.0]), (4, None), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]), (7, [None, 1.0])]
     df = spark.createDataFrame([*rows, (50, [0.0, 3.0])], "vec_id long, embedding array<float>")
