@@ -69,7 +69,7 @@ def search(queries: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, n: int)
         if len(found) > wanted:
             footrule = np.abs(index[found] - own).sum(1)
             found = found[footrule <= np.partition(footrule, wanted)[wanted] + NEAR_TIE]  # near copies stay together
-        elif len(found) < n:
+        elif len(found) <= n:  # the query itself may be among them
             found = np.arange(len(vectors))
         yield found, (vectors[found] * query).sum(1)  # equal vectors get equal scores
 

@@ -48,3 +48,10 @@ def test_odd_vectors(spark):
     got = neighbours.nearest(df, F.col("vec_id") % 50 == 0, 2).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id, r.score) for r in got] == [(0, 2, 1.0), (0, 3, 1.0), (50, 0, 0.0), (50, 2, 0.0)]
     assert neighbours.nearest(df.limit(0), F.lit(True), 2).collect() == []
+
+
+def test_query_among_few_candidates_leaves_room_for_others():
+    side = np.repeat([1.0, -1.0], 30)
+    vectors = neighbours.unit(np.array([side, side, -side, -side, -side]))
+    ((found, _),) = neighbours.search(vectors[:1], vectors, np.eye(60), 2)
+    assert len(found) == 5
