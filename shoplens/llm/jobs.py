@@ -46,17 +46,20 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
-def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its tokens."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     vocabulary = packing.byte_vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    pieces = packing.token_pieces("text", vocabulary, end_id=2, capacity=SEQUENCE_TOKENS)
-    cut = documents.select("doc_id", F.inline(pieces))
-    return packing.place(cut.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")), SEQUENCE_TOKENS)
+    return documents.select("doc_id", F.inline(packing.token_pieces("text", vocabulary, end_id=2, capacity=SEQUENCE_TOKENS)))
+
+
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens of each piece of each document and where they lie in the training sequences."""
+    return packing.place(token_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens, one row per piece."""
-    return packed_pieces(table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where all documents lie in sequences of 1024 tokens, one row per piece, with a checksum of its tokens."""
+    pieces = token_pieces(table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.place(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

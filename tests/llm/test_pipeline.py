@@ -21,3 +21,4 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert any(mail.search(r.text) for r in single.collect())
     assert not any(mail.search(r.text) for r in masked.collect())
     assert packed.select("doc_id").distinct().count() == masked.select("doc_id").distinct().count()
+    assert packed.where("length(tokens) = 4 * length").count() == packed.count()
