@@ -101,7 +101,7 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
 
     first = copies.groupBy("hash").agg(F.min(F.struct("document", "place")).alias("first"))
     later = copies.join(saved(first.join(equal, "hash", "left_semi")), "hash").where(F.struct("document", "place") != F.col("first"))
-    gone = saved(later.groupBy("document").agg(F.collect_list("place").alias("places")))
+    gone = later.groupBy("document").agg(F.collect_list("place").alias("places"))
     joined = keyed.join(gone, "document", "left").select("row", without_units(text, F.col("places")).alias("shorter"))
     kept = [F.col("shorter.text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in documents.columns]
     return joined.select(*kept, F.col("shorter.removed").alias("removed_passages"))
