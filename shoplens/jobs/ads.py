@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans import ads as plan
 from ..plans.traffic import keep_behavior
 from ..sources import sinks
-from ..sources.logs import AD_CLICK_LOG, BEHAVIOR_LOG, read_ad_click_log as _read, read_behavior_log, schema_of, table_path
+from ..sources.logs import AD_CLICK_LOG, from_folder, read_ad_click_log as _read, schema_of
+from .traffic import behavior_log
 
 COUNTS_SCHEMA = schema_of("window_start timestamp, window_end timestamp, province string, clicks bigint, label string")
 
 
 def ad_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, table_path(data_dir, AD_CLICK_LOG))
+    return from_folder(_read, spark, data_dir, AD_CLICK_LOG)
 
 
 def read_ad_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def ad_click_city_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per ad and the purchases that followed within a day."""
-    purchases = keep_behavior(read_behavior_log(spark, table_path(data_dir, BEHAVIOR_LOG)), "buy")
+    purchases = keep_behavior(behavior_log(spark, data_dir), "buy")
     return plan.ad_attribution(ad_click_log(spark, data_dir), purchases)
 
 

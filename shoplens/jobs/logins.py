@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import logins as plan
-from ..sources.logs import LOGIN_LOG, read_login_log as _read, table_path
+from ..sources.logs import LOGIN_LOG, from_folder, read_login_log as _read
 
 
 def login_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, table_path(data_dir, LOGIN_LOG))
+    return from_folder(_read, spark, data_dir, LOGIN_LOG)
 
 
 def read_login_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,17 @@ def login_burst_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.login_burst_sources(events, plan.login_fail_bursts(events))
 
 
+def account_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins that soon follow a burst of failed ones."""
+    events = login_log(spark, data_dir)
+    return plan.account_takeovers(events, plan.login_fail_bursts(events))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that signed in from shared client addresses."""
+    return plan.linked_accounts(login_log(spark, data_dir))
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _TS = "make_timestamp({} * 1000000)"
@@ -129,3 +140,23 @@ SELECT b.user_id, {_TS.format('b.first_s')} AS first_fail_ts, {_TS.format('b.las
 FROM bursts b LEFT JOIN login_events l
   ON l.user_id = b.user_id AND l.event_type = 'fail' AND l.epoch_s BETWEEN b.first_s AND b.last_s
 GROUP BY ALL"""
+
+ACCOUNT_TAKEOVERS_SQL = _BURSTS + f""",
+successes AS (
+  SELECT user_id, epoch_s AS t, ip FROM login_events WHERE event_type = 'success'
+  QUALIFY row_number() OVER (PARTITION BY user_id, epoch_s ORDER BY ip NULLS FIRST) = 1),
+led AS (
+  SELECT b.user_id, b.first_s, b.last_s, b.fails, min(s.t) AS t
+  FROM bursts b JOIN successes s ON s.user_id = b.user_id AND s.t > b.first_s + 2 GROUP BY ALL)
+SELECT l.user_id, {_TS.format('l.t')} AS success_ts, s.ip, count(*) AS bursts, CAST(sum(l.fails) AS BIGINT) AS fails,
+       {_TS.format('min(l.first_s)')} AS first_fail_ts
+FROM led l JOIN successes s ON s.user_id = l.user_id AND s.t = l.t
+WHERE l.t - l.last_s <= 600 GROUP BY l.user_id, l.t, s.ip"""
+
+# Spread the lowest account over shared addresses until nothing changes.
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE used AS (SELECT DISTINCT user_id, ip FROM login_events WHERE event_type = 'success' AND ip IS NOT NULL),
+links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM used a JOIN used b USING (ip)),
+reached(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+grouped AS (SELECT a AS user_id, min(b) AS group_id, count(*) AS accounts FROM reached GROUP BY a)
+SELECT user_id, group_id, accounts FROM grouped"""

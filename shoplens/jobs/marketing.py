@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import marketing as plan
-from ..sources.logs import MARKETING_LOG, read_marketing_log as _read, table_path
+from ..sources.logs import MARKETING_LOG, from_folder, read_marketing_log as _read
 
 
 def marketing_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, table_path(data_dir, MARKETING_LOG))
+    return from_folder(_read, spark, data_dir, MARKETING_LOG)
 
 
 def read_marketing_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,19 +12,19 @@ from ..sources import sinks
 from ..sources.logs import (
     ORDER_LOG,
     RECEIPT_LOG,
+    from_folder,
     read_order_log as _read_orders,
     read_receipt_log as _read_receipts,
     schema_of,
-    table_path,
 )
 
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_orders(spark, table_path(data_dir, ORDER_LOG))
+    return from_folder(_read_orders, spark, data_dir, ORDER_LOG)
 
 
 def receipt_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_receipts(spark, table_path(data_dir, RECEIPT_LOG))
+    return from_folder(_read_receipts, spark, data_dir, RECEIPT_LOG)
 
 
 def read_order_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,18 @@ Each job is a function of ``(spark, data_dir)`` returning a DataFrame.  The
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.time import utc_day
+from ..operators.topk import top_n
+from ..plans import recommend
 from ..plans import traffic as plan
-from ..sources.logs import BEHAVIOR_LOG, read_behavior_log as _read, table_path
+from ..sources import sinks
+from ..sources.logs import BEHAVIOR_LOG, from_folder, read_behavior_log as _read, schema_of
 
 
 def behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, table_path(data_dir, BEHAVIOR_LOG))
+    return from_folder(_read, spark, data_dir, BEHAVIOR_LOG)
 
 
 def page_view_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +136,29 @@ def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.item_purchase_funnel(behavior_log(spark, data_dir))
 
 
+RECOMMENDATION_SCHEMA = schema_of("user_id bigint, rank int, item_id bigint")
+
+
+def item_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten items for each user, learned from all days but the last.
+
+    The lists are written as ``lists``; ``quality`` beside it says how many of
+    the last day's views they foresaw, and how many the ten most viewed items
+    would have.  The lists are returned."""
+    path = out_dir or sinks.fresh_dir(spark, "item_recommendations")
+    views = page_view_log(spark, data_dir)
+    last = views.agg(F.max(utc_day())).first()[0]
+    earlier, held_out = views.where(utc_day() < F.lit(last)), views.where(utc_day() == F.lit(last))
+    sinks.write_results(recommend.item_recommendations(earlier), f"{path}/lists")
+    lists = spark.read.schema(RECOMMENDATION_SCHEMA).parquet(f"{path}/lists")
+    top = top_n(earlier.groupBy("item_id").count(), [], [F.desc("count"), F.asc("item_id")], 10)
+    returning = held_out.join(lists.select("user_id").distinct(), "user_id", "left_semi")
+    popular = returning.select("user_id", "item_id").distinct().join(F.broadcast(top), "item_id", "left_semi").count()
+    measured = spark.createDataFrame([(last, recommend.hits(lists, held_out), popular)], "day date, hits long, hits_of_most_viewed long")
+    sinks.write_results(measured, f"{path}/quality")
+    return lists
+
+
 # Reference SQL (DuckDB) --------------------------------------------------
 
 _VIEWS = """views AS (

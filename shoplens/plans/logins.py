@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import floor_div, micros, to_micros, utc_day
+from ..operators.components import components
 from ..operators.sequence import carry_forward_max, with_previous
 from ..operators.windows import tumbling_agg
-from ..sources.sinks import ensure_checkpoint_dir
+from ..sources.sinks import ensure_checkpoint_dir, saved
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -235,3 +236,53 @@ def login_burst_sources(events: DataFrame, bursts: DataFrame) -> DataFrame:
         "left",
     )
     return joined.groupBy("user_id", "first_fail_ts", "last_fail_ts", "fails").agg(F.count_distinct("ip").alias("ips"))
+
+
+def account_takeovers(events: DataFrame, bursts: DataFrame, horizon_s: float = HORIZON_S, within_s: float = 600) -> DataFrame:
+    """Successful logins that bursts of failures lead to: the user's first one
+    after a burst's deadline, at most ``within_s`` after its last failure.
+
+    Time runs backwards here, so "the next success" is the latest one carried
+    forward.  Like all sequences of a user it is cut by hour, so an account
+    under constant attack is spread over many tasks.
+    """
+
+    def backwards(us: Column) -> Column:
+        return F.timestamp_micros(-us)
+
+    ip = F.when(F.count("ip") == F.count("*"), F.min("ip")).alias("ip")  # the first of an instant; none comes before any
+    successes = events.where(F.col("event_type") == SUCCESS).groupBy("user_id", "ts").agg(ip)
+    success = F.struct(backwards(micros()).alias("back"), F.col("ts").alias("success_ts"), "ip")
+    marked = successes.select("user_id", backwards(micros()).alias("ts"), success.alias("success"))
+    deadline = micros("first_fail_ts") + to_micros(horizon_s)
+    burst = F.struct("first_fail_ts", "last_fail_ts", "fails").alias("burst")
+    both = marked.unionByName(bursts.select("user_id", backwards(deadline).alias("ts"), burst), allowMissingColumns=True)
+    order = [F.asc("ts"), F.desc_nulls_last("burst")]  # a success at the deadline is not after it
+    followed = carry_forward_max(both, ["user_id"], order, "success", "next").where("burst IS NOT NULL")
+    gap = micros("next.success_ts") - micros("burst.last_fail_ts")
+    return followed.where(gap <= to_micros(within_s)).groupBy("user_id", "next.success_ts", "next.ip").agg(
+        F.count("*").alias("bursts"),
+        F.sum("burst.fails").alias("fails"),
+        F.min("burst.first_fail_ts").alias("first_fail_ts"),
+    ).select("user_id", "success_ts", "ip", "bursts", "fails", "first_fail_ts")
+
+
+def linked_accounts(events: DataFrame) -> DataFrame:
+    """Per account with a successful login from a known address: its group of
+    accounts that share addresses, directly or through others, and the group's size.
+
+    Each account of an address is linked to the lowest one only, so an address
+    with very many accounts gives as many links, never all their pairs.
+    """
+    used = events.where((F.col("event_type") == SUCCESS) & F.col("ip").isNotNull()).select("user_id", "ip").distinct()
+    used = saved(used)
+    lowest = used.groupBy("ip").agg(F.min("user_id").alias("lowest"))
+    roots = components(used.join(lowest, "ip").select("user_id", "lowest"))
+    grouped = saved(
+        used.select("user_id").distinct()
+        .join(roots.select(F.col("node").alias("user_id"), "root"), "user_id", "left")
+        .select("user_id", F.coalesce("root", "user_id").alias("group_id"))
+    )
+    return grouped.join(grouped.groupBy("group_id").agg(F.count("*").alias("accounts")), "group_id").select(
+        "user_id", "group_id", "accounts"
+    )

@@ -17,8 +17,10 @@ Both batch (``spark.read``) and streaming (``spark.readStream``) forms exist.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,6 +143,8 @@ def read_log(spark: SparkSession, spec: LogSpec, path: str, fmt: str = "parquet"
             .option("mode", "FAILFAST")
             .csv(path)
         )
+        # Spark parses only the columns a query uses; using them all here makes a bad value fail every query
+        raw = raw.where(F.hash(*spec.schema.names) >= F.lit(-(2**31)))
     else:
         raise ValueError(f"unknown format {fmt!r}")
     return typed(spec, raw)
@@ -171,6 +175,16 @@ def table_path(data_dir: str, spec: LogSpec) -> str:
     return f"{data_dir.rstrip('/')}/{spec.name}.parquet"
 
 
+def from_folder(read: Callable[..., DataFrame], spark: SparkSession, data_dir: str, spec: LogSpec) -> DataFrame:
+    """A log of a data folder by its reader, from ``<name>.parquet`` or, where there is none, ``<name>.csv``."""
+    try:
+        return read(spark, table_path(data_dir, spec))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read(spark, f"{data_dir.rstrip('/')}/{spec.name}.csv", "csv")
+
+
 def read_behavior_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Clickstream: user_id, item_id, category_id, behavior, ts."""
     return read_log(spark, BEHAVIOR_LOG, path, fmt)

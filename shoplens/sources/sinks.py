@@ -47,6 +47,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, name: str = "steps") -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Later steps start from the files, so a lost executor repeats no earlier
+    work.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_results(result: DataFrame, path: str, label: str | None = None) -> None:
     """Write a result as Parquet, with a ``label`` column when given; a rerun
     replaces the folder's content."""

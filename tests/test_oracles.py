@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from shoplens.jobs import ads, logins, marketing, orders, outputs, traffic
+from shoplens.jobs import ads, logins, marketing, orders, outputs, report, traffic
 
 from data_folders import data_dir
 from oracle import assert_same_rows
 
-MODULES = (traffic, marketing, ads, logins, orders, outputs)
+MODULES = (traffic, marketing, ads, logins, orders, outputs, report)
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES

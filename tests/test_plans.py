@@ -10,7 +10,7 @@ from data_folders import data_dir
 # Keyless sliding counts order their per-day block totals (one row per day)
 # in one partition; no row-sized input is ever gathered that way.
 BLOCK_TOTALS_IN_ONE_PARTITION = {"marketing_total"}
-PANDAS_JOBS = {"login_fail_bursts", "login_bursts_daily", "reconcile_one_to_one", "approx_hot_items_daily"}
+PANDAS_JOBS = {"reconcile_one_to_one", "approx_hot_items_daily"}
 JOBS = [
     (m, n)
     for m in (traffic, marketing, ads, logins, orders)
