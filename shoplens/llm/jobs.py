@@ -12,11 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, katz, licenses, neighbours, packing, passages, personal, quality, simhash, urls
+from shoplens.llm import alignment, bpe, katz, licenses, neardup, neighbours, packing, passages, personal, quality, simhash, urls
 from shoplens.llm.columns import saved
 
 SEQUENCE_TOKENS = 1024
 SIMHASH_WORDS = 3
+EMBEDDING_COSINE = 0.93
 HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -28,6 +29,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_text(path: str) -> str:
+    with open(path, encoding="utf-8") as f:
+        return f.read()
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded with the word vocabulary and decoded again, as counts and digests.
 
@@ -47,7 +53,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    vocabulary = packing.byte_vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    vocabulary = read_text(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     return documents.select("doc_id", F.inline(packing.token_pieces("text", vocabulary, end_id=2, capacity=SEQUENCE_TOKENS)))
 
 
@@ -137,3 +143,18 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return katz.score(documents, ~held_out).withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
+def compared_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the sentence-piece vocabulary cut each document, and how usual its pairs of tokens are."""
+    vocabulary = read_text(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    with open(tokenizer_file("piece_bpe_32k.model", tokenizer_dir), "rb") as f:
+        compared = alignment.compare_tokenizers(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, f.read())
+    return compared.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to near-duplicates of the same label, and whether it is the one of its group to keep."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    linked = neardup.near_duplicates(vectors, EMBEDDING_COSINE)
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -10,22 +10,19 @@ length by Spark and look up their place in the plan.
 
 from __future__ import annotations
 
-import json
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from shoplens.llm.bpe import byte_letters
+from shoplens.llm import bytelevel
 from shoplens.llm.columns import saved, task_column
 
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE = StructType(
     [
         StructField("piece", IntegerType()),
@@ -40,29 +37,18 @@ GROUPS = 256  # parts in which the pieces of one length are numbered side by sid
 Bin = tuple[tuple[int, int], ...]  # (length, how many of it), in order of their place
 
 
-def byte_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """Ranks and special tokens of a byte-level BPE file."""
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    byte_of = {letter: b for b, letter in enumerate(byte_letters())}
-    ids = spec["model"]["vocab"]
-    return {bytes(byte_of[c] for c in t): i for t, i in ids.items() if t not in special}, special
-
-
-def token_pieces(text: Column | str, vocabulary: tuple[dict[bytes, int], dict[str, int]], end_id: int, capacity: int) -> Column:
-    """A text's tokens and ``end_id``, cut into pieces of ``capacity`` tokens; only the first may be shorter.
+def token_pieces(text: Column | str, vocabulary: str, end_id: int, capacity: int) -> Column:
+    """A text's tokens by a byte-level ``vocabulary`` (the text of its file) and ``end_id``, cut into pieces of ``capacity`` tokens; only the first may be shorter.
 
     ``tokens`` holds the ids as little-endian unsigned 32-bit numbers.  A null
     text counts as empty and gives one piece with the end token alone.
     """
-    ranks, special = vocabulary
 
     def make() -> Callable[[pa.Array], pa.Array]:
-        encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        encode = bytelevel.encoder(vocabulary, special=True)
 
         def cut(text: str | None) -> list[dict]:
-            ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+            ids = np.array([*encode(text or ""), end_id], "<u4")
             bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             return [
                 {"piece": i, "start": a, "length": b - a, "tokens": ids[a:b].tobytes()}

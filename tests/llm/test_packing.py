@@ -50,8 +50,10 @@ def test_plan_holds_every_piece_once(counts):
 def test_documents_come_back_from_their_sequences(spark):
     # made-up texts: null, empty, repeated, much longer than a sequence
     texts = [None, "", "one two three"] + ["same text " * 9] * 40 + ["long words here " * n for n in range(1, 60, 3)]
+    texts += [" " * 1_000_000, "a" + "\n" * 1_000_000 + " b<|endoftext|>"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
-    vocabulary = packing.byte_vocabulary(PATH)
+    with open(PATH, encoding="utf-8") as f:
+        vocabulary = f.read()
     pieces = df.select("doc_id", F.lit("x").alias("offset"), F.inline(packing.token_pieces("text", vocabulary, 2, 64)))
     rows = packing.place(pieces, 64).collect()
 
