@@ -16,21 +16,18 @@ import heapq
 from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import groupby, islice, repeat
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shoplens.llm import bytelevel
-from shoplens.llm.columns import saved
+from shoplens.llm.columns import made_from, pack, rows_of, saved, unpack
 
 BLOCK_CHARS = 1 << 22  # text handled at once and gathered in one run per partition
 PARTITION_BYTES = 1 << 23  # how much text there is for each partition
@@ -43,15 +40,6 @@ COUNTED = "block long, part int, counts binary"
 RESULT = f"{DOCUMENT}, n_best long, count_sum long"
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as their differences, compressed."""
-    return zstandard.ZstdCompressor(1).compress(np.diff(numbers, prepend=0).astype(np.int64).tobytes())
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.int64))
-
-
 class Side:
     """One tokenizer: its encoder, each id's bytes, and each id as text with either of two marks behind it."""
 
@@ -133,11 +121,6 @@ def aligned(keys: list[int], texts: list[str | None], sides: tuple[Side, Side],
         yield {"block": block, "part": part, "summary": summary, "records": [pack(documents[pair]), pack(document[record]), pack(links[record])]}
 
 
-def as_batches(rows: Iterator[dict], schema: pa.Schema, at_once: int) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, at_once)):
-        yield pa.RecordBatch.from_pylist(some, schema)
-
-
 def entries(run: int, summary: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """(pair, run, links) for each pair of a run, in order."""
     pairs, links = map(unpack, summary)
@@ -182,11 +165,6 @@ def summed(rows: Iterator[dict]) -> Iterator[dict]:
             yield own | {"n_best": best, "count_sum": total}
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of batches, few at a time."""
-    return (row for batch in batches for i in range(0, batch.num_rows, 64) for row in batch.slice(i, 64).to_pylist())
-
-
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str | None]]]:
     """Ids and texts, gathered up to ``BLOCK_CHARS``; a longer text is a block of its own."""
     keys, texts, chars = [], [], 0
@@ -217,24 +195,19 @@ def compare_tokenizers(documents: DataFrame, vocabulary: str, model: bytes) -> D
     documents = documents.toDF("id", "text")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = min(max(size // PARTITION_BYTES, 1), 1 << 12)
-    schemas = [to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (RUN, COUNTED, RESULT)]
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         sides = byte_side(vocabulary), piece_side(model)
         task = TaskContext.get().partitionId() << 32
         for i, (keys, texts) in enumerate(blocks(batches)):
-            yield from as_batches(aligned(keys, texts, sides, task + i, parts), schemas[0], parts + 1)
+            yield from aligned(keys, texts, sides, task + i, parts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for _, runs in groupby(rows_of(batches), itemgetter("part")):
-            yield from as_batches(merged(list(runs)), schemas[1], FRAME)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_batches(summed(rows_of(batches)), schemas[2], FRAME)
+            yield from merged(list(runs))
 
-    runs = saved(documents.mapInArrow(align, RUN))
+    runs = saved(made_from(documents, align, RUN, at_once=64))
     by_part = runs.where("part >= 0").select("block", "part", "summary").repartition("part").sortWithinPartitions("part")
-    counted = by_part.mapInArrow(count, COUNTED)
-    both = runs.drop("summary").unionByName(counted, allowMissingColumns=True)
+    both = runs.drop("summary").unionByName(made_from(by_part, count, COUNTED, at_once=64), allowMissingColumns=True)
     by_block = both.repartition("block").sortWithinPartitions("block", "part", F.col("counts").isNull())
-    return by_block.mapInArrow(add_up, RESULT)
+    return made_from(by_block, lambda batches: summed(rows_of(batches)), RESULT, at_once=1 << 12)

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import alignment, bpe, katz, licenses, neardup, neighbours, packing, passages, personal, quality, simhash, urls
+from shoplens.llm import alignment, bpe, collocations, katz, licenses, neardup, neighbours, packing, passages, personal, quality, simhash, urls
 from shoplens.llm.columns import saved
+from shoplens.operators.topk import top_n
 
 SEQUENCE_TOKENS = 1024
 SIMHASH_WORDS = 3
@@ -145,6 +146,15 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return katz.score(documents, ~held_out).withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
 
 
+def ranked_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, with all counts behind the score."""
+    counts = saved(collocations.frequent_phrases(table(spark, data_dir, "documents").select("lang", "text"), least=30))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    best = top_n(collocations.scored(counts, inside=80), ["lang"], order, 2000)
+    words = counts.where("words = 0").select("lang", "n")
+    return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def compared_tokenizers(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the byte-level and the sentence-piece vocabulary cut each document, and how usual its pairs of tokens are."""
     vocabulary = read_text(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
