@@ -83,8 +83,8 @@ def group_digests(
     for side, i, group, others in zip(sides, ids, groups, before):
         last = np.diff(group, append=-1) != 0
         written[np.arange(len(i)) + others] = side.written[last.astype(int), i]
-    characters = np.cumsum([0, *np.char.str_len(written)])
-    ends = characters[np.cumsum([0, *sizes])].tolist()
+    characters = np.concatenate([[0], np.cumsum(np.char.str_len(written))])
+    ends = characters[np.concatenate([[0], np.cumsum(sizes)])].tolist()
     text = written.tobytes().replace(b"\0", b"")
     return [sha256(text[i : j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
 
@@ -95,14 +95,17 @@ def aligned(keys: list[int], texts: list[str | None], sides: tuple[Side, Side],
     n_a, n_b = (np.array([len(ids[s]) for ids in found]) for s in (0, 1))
     a, b = (np.concatenate([np.array(ids[s], np.int64) for ids in found]) for s in (0, 1))
     end_a, end_b = np.cumsum(sides[0].lengths[a]), np.cumsum(sides[1].lengths[b])
-    ends = np.union1d(end_a, end_b)  # each stretch between two of these is what one pair of tokens shares
-    borders = np.intersect1d(end_a, end_b, assume_unique=True)
-    at_a, at_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+    is_end = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 0), bool)  # for each byte, whether a token of A or B ends there
+    is_end[0, end_a] = is_end[1, end_b] = True
+    border = is_end.all(0)
+    before_a, before_b, before_border = (np.cumsum(mark) - mark for mark in (*is_end, border))
+    ends = np.flatnonzero(is_end.any(0))  # each stretch between two of these is what one pair of tokens shares
+    at_a, at_b = before_a[ends], before_b[ends]
     document_of = np.repeat(np.arange(len(texts)), n_a)
     document = document_of[at_a]
     n_links = np.bincount(document, minlength=len(texts))
-    n_groups = np.bincount(document_of[np.searchsorted(end_a, borders)], minlength=len(texts))
-    groups = np.searchsorted(borders, end_a), np.searchsorted(borders, end_b)
+    n_groups = np.bincount(document_of[before_a[border]], minlength=len(texts))
+    groups = before_border[end_a], before_border[end_b]
     figures = zip(keys, n_a.tolist(), n_b.tolist(), n_groups.tolist(), n_links.tolist(), group_digests((a, b), groups, sides, n_a + n_b))
     names = [column.split()[0] for column in DOCUMENT.split(",")]
     yield {"block": block, "part": -1, "documents": [dict(zip(names, f)) for f in figures]}
