@@ -14,14 +14,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def _trigger(writer, trigger: str | None):
-    if trigger in (None, "availableNow"):
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, trigger: str | None) -> StreamingQuery:
+    """Start a query whose state is kept on disk; the session's own setting stays as it is."""
+    once = trigger in (None, "availableNow")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=trigger)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 def to_parquet(
@@ -39,7 +49,7 @@ def to_parquet(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return _start(df.sparkSession, writer, trigger)
 
 
 def to_batches(
@@ -54,7 +64,7 @@ def to_batches(
     writer = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    return _start(df.sparkSession, writer, trigger)
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
