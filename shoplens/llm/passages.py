@@ -3,13 +3,15 @@
 Every two neighbouring lines are looked up together, blank lines between them
 included, and so is every line as long as a passage.  What stands at an earlier
 place too goes.  A repeated run of lines consists of repeated pairs, so it goes
-from its first line to its last, whatever surrounds it.  Equal hashes are
+from its first line to its last, whatever surrounds it, unless it has very few
+words: closing brackets and the like repeat everywhere.  Equal hashes are
 compared byte by byte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -20,6 +22,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from shoplens.llm.columns import saved, task_column
 
 PASSAGE_WORDS = 50  # a single line counts as a passage from this length on
+LEAST_WORDS = 10  # a repeated run of lines with fewer words stays
 SHORTER = StructType([StructField("text", StringType()), StructField("removed", LongType())])
 
 
@@ -67,6 +70,10 @@ def without_units(text: Column, places: Column) -> Column:
             lines = text.split("\n")
             found = units(lines)
             gone = {i for p in places for i in range(found[p][0], found[p][1] + 1)}
+            for start in [i for i in gone if i - 1 not in gone]:
+                run = range(start, next(i for i in count(start) if i not in gone))
+                if sum(len(lines[i].split()) for i in run) < LEAST_WORDS:
+                    gone.difference_update(run)
             kept = "\n".join(line for i, line in enumerate(lines) if i not in gone)
             return {"text": kept, "removed": sum(i - 1 not in gone for i in gone)}
 
@@ -82,7 +89,7 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     The copy in the document with the smallest ``doc_id`` stays, and with it
     the first copy of every line.  Rows equal in id and text count as one
     document.  Every row stays, with a shorter or empty text at worst; null
-    texts stay null.
+    texts stay null.  Runs of fewer than ``LEAST_WORDS`` words stay everywhere.
     """
     documents = documents.drop("removed_passages")
     keyed = documents.select(F.struct("doc_id", F.xxhash64("text")).alias("document"), F.struct("*").alias("row"))

@@ -21,6 +21,13 @@ def brute_force(rows):
                     run = tuple(lines[a : b + 1])
                     gone |= set(range(a, b + 1)) if run in seen else set()
                     seen.add(run)
+        for start in range(len(lines)):  # runs of few words stay
+            if start in gone and start - 1 not in gone:
+                end = start
+                while end in gone:
+                    end += 1
+                if len(" ".join(lines[start:end]).split()) < passages.LEAST_WORDS:
+                    gone -= set(range(start, end))
         result[doc_id] = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return result
 
@@ -51,7 +58,15 @@ def test_short_passages_go_whole_wherever_they_stand(spark, n_lines, n_words):
     assert {r.doc_id: r.text for r in got} == {0: rows[0][1]} | {i: f"own {i}\nstart {i}\nend {i}" for i in range(1, 30)}
 
 
-def test_random_lines(spark):
+def test_short_repeats_stay(spark):
+    # made-up code files that close their blocks alike
+    rows = [(i, f"def f{i}(x) {{\n    if (x) {{\n        g{i}(x)\n    }}\n}}\n") for i in range(9)]
+    got = passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows) and {r.removed_passages for r in got} == {0}
+
+
+def test_random_lines(spark, monkeypatch):
+    monkeypatch.setattr(passages, "LEAST_WORDS", 4)
     rng = random.Random(5)
     rows = [(i, "\n".join(rng.choice(["", " ", *"abcdefghijkl"]) for _ in range(rng.randrange(12)))) for i in range(150)]
     got = passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
