@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import jobs, passages, personal, quality, simhash
-from shoplens.llm.columns import saved
+from shoplens.sources.sinks import saved
 
 
 def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
