@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import bytelevel
-from shoplens.llm.columns import made_from, pack, rows_of, saved, unpack
+from shoplens.llm.columns import made_from, pack, rows_of, unpack
+from shoplens.sources.sinks import saved
 
 BLOCK_CHARS = 1 << 22  # text handled at once and gathered in one run per partition
 PARTITION_BYTES = 1 << 23  # how much text there is for each partition

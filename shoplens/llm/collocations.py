@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.columns import ASCII_UPPER, made_from, pack, rows_of, saved, unpack
+from shoplens.llm.columns import ASCII_UPPER, made_from, pack, rows_of, unpack
+from shoplens.sources.sinks import saved
 
 LONGEST = 4  # words in a phrase
 UNKNOWN = "und"  # the language of texts without one

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from shoplens.sources.sinks import fresh_dir
-
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_ROWS = 256
 
@@ -81,14 +79,3 @@ def made_from(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return df.mapInArrow(batched, columns)
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet in the session's checkpoint folder and read back.
-
-    Later steps start from the files, so a lost executor repeats no earlier
-    work.
-    """
-    path = fresh_dir(df.sparkSession, "llm")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
