@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import katz
@@ -22,51 +23,54 @@ def good_turing(counts):
     return {k: left(n) for k, n in counts.items()}
 
 
-def backoff_model(chains):
-    """``p(word, before)`` of the training chains, and their word counts."""
-    pairs = Counter(p for c in chains for p in zip(c, c[1:]))
-    words = Counter(w for c in chains for w in c[1:])
-    kept_words, kept_pairs = good_turing(words), good_turing(pairs)
-    total, mass = sum(words.values()), sum(kept_words.values())
+def backoff_model(chains, order):
+    """``p(word, before)`` of the training chains for up to ``order - 1`` words before, and the word counts."""
+    runs = [Counter(tuple(c[i : i + n]) for c in chains for i in range(n == 1, len(c) - n + 1)) for n in range(1, order + 1)]
+    kept = [good_turing(counts) for counts in runs]
+    total, mass = sum(runs[0].values()), sum(kept[0].values())
     size = total + 1 if total - mass < 1 else total
 
-    def alone(word):
-        return kept_words[word] / size if word in words else (size - mass) / size
-
     def p(word, before):
-        after = [w for b, w in pairs if b == before]
+        if not before:
+            return kept[0].get((word,), size - mass) / size
+        after = {run[-1]: run for run in runs[len(before)] if run[:-1] == before}
         if not after:
-            return alone(word)
-        n, kept = (sum(c[before, w] for w in after) for c in (pairs, kept_pairs))
-        room = n + 1 if n - kept < 1e-9 else n
+            return p(word, before[1:])
+        n, left = (sum(c[run] for run in after.values()) for c in (runs[len(before)], kept[len(before)]))
+        room = n + 1 if n - left < 1e-9 else n
         if word in after:
-            return kept_pairs[before, word] / room
-        return (room - kept) / room * alone(word) / (1 - sum(map(alone, after)))
+            return kept[len(before)][after[word]] / room
+        return (room - left) / room * p(word, before[1:]) / (1 - sum(p(w, before[1:]) for w in after))
 
-    return p, words
+    return p, {word: n for (word,), n in runs[0].items()}
 
 
-def test_scores(spark):
-    train = ["a b a b c", "b a c c", "a b", None, "d a b a", "b b a e f g", "A h i", "j a k", "c d d b"]
-    probes = [f"a {w}" for w in "abcdefgh"] + ["a", "", "new", "a new b", "new new", "b c a d"]
+@pytest.mark.parametrize("order, block_words", [(1, 1 << 22), (2, 1 << 22), (2, 6), (3, 6), (4, 12)])
+def test_scores(spark, monkeypatch, order, block_words):
+    monkeypatch.setattr(katz, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(katz, "PARTITION_WORDS", 20)
+    train = ["a b a b c", "b a c c", "a b", None, "d a b a", "b b a e f g", "A h i", "j a k", "c d d b", "a b a b d"]
+    probes = [f"a {w}" for w in "abcdefgh"] + ["a", "", "new", "a new b", "new new", "b c a d", "b a b a b c c"]
     rows = list(enumerate(train + probes)) + [(0, train[0])]
-    df = spark.createDataFrame(rows, "doc_id long, text string")
-    got = katz.score(df, F.col("doc_id") < len(train)).collect()
-    assert len(got) == len(rows)
-
-    chains = {i: [START, *(t or "").lower().split(), END] for i, t in rows}
-    p, counts = backoff_model([chains[i] for i, _ in rows if i < len(train)])
-    for before in [START, *counts]:
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    got = katz.score(df, F.col("doc_id") < len(train), order).collect()
+    assert sorted(r.doc_id for r in got) == sorted(i for i, _ in rows)
+
+    chains = {i: (START, *(t or "").lower().split(), END) for i, t in rows}
+    trained = [chains[i] for i, _ in rows if i < len(train)]
+    p, counts = backoff_model(trained, order)
+    for before in {c[max(0, i - order + 1) : i] for c in chains.values() for i in range(1, len(c))}:
         assert math.isclose(sum(p(w, before) for w in [*counts, "new"]), 1)
 
     total, size = sum(counts.values()), len(counts)
     for r in got:
         chain = chains[r.doc_id]
         tokens = chain[1:]
-        base = sum(math.log10((counts[w] + 1) / (total + size + 1)) for w in tokens)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
+        base = sum(math.log10((counts.get(w, 0) + 1) / (total + size + 1)) for w in tokens)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in counts for w in tokens), total)
         assert math.isclose(r.base_score, base)
-        assert math.isclose(r.score, sum(math.log10(p(w, b)) for b, w in zip(chain, tokens)))
+        expected = sum(math.log10(p(w, chain[max(0, i - order + 2) : i + 1])) for i, w in enumerate(tokens))
+        assert math.isclose(r.score, expected)
 
 
 def test_empty_table(spark):
