@@ -30,7 +30,7 @@ from shoplens.sources.sinks import saved
 START, END = 0, 1  # numbers and hashes of a text's start and end
 FIRST, SHARED = 1, 2  # lowest bits of the counts that a block gets back
 DISCOUNTED = 5  # counts above this are trusted as they are
-BLOCK_WORDS = 1 << 22
+BLOCK_WORDS = 1 << 21
 PARTITION_WORDS, MOST_PARTITIONS = 1 << 21, 1 << 14
 
 BLOCK = "block long, n int, documents array<struct<doc_id: {}, trained: boolean, size: long>>, hashes binary, chain binary, words long"
@@ -111,7 +111,7 @@ def runs_of(row: dict, order: int) -> list[Runs]:
         of = np.zeros(len(single), np.int32)
         of[places] = np.cumsum(new) - 1
         counts = np.bincount(of[places[trained[places]]], minlength=np.count_nonzero(new))
-        found.append(Runs(ranked[new], places[new], counts, of))
+        found.append(Runs(ranked[new], places[new].astype(np.int32), counts, of))
     return found
 
 
