@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.bitmap import DEFAULT_BITS, bitmap_offset
 from ..functions.time import floor_div, micros, to_micros, utc_day, utc_text
-from ..operators.sequence import carry_forward_max, with_previous
 from ..operators.sketches import frequent_items
 from ..operators.topk import top_n
 from ..operators.windows import sliding_counts, tumbling_agg
@@ -125,57 +124,48 @@ def bitmap_running_visitors(
 
     The count at a view is the number of offsets whose first occurrence in the
     window comes at or before it.  First occurrences are found by a grouped
-    minimum; the running total is a two-level scan (within sub-windows of
-    ``sub_window_s``, plus the totals of earlier sub-windows), so no task
-    orders a whole window; the totals are joined back to every view.
+    minimum and sorted in among the views, which are counted within
+    sub-windows of ``sub_window_s``, so no task orders a whole window; what
+    earlier sub-windows add is one small row for each.
     """
     size, sub = to_micros(size_s), to_micros(sub_window_s)
     v = with_bitmap_offset(views, bits).select(
         "user_id", "item_id", "ts", "offset",
         floor_div(micros("ts"), size).alias("_win"),
-        micros("ts").alias("_us"),
+        floor_div(micros("ts"), sub).alias("_sub"),
     )
-    # Each offset's first (ts, user_id) in its window marks one new visitor
-    # there; one aggregation over the marks and all view keys yields every
-    # distinct (window, ts, user_id) with the number of offsets it adds.
-    firsts = (
-        v.groupBy("_win", "offset")
-        .agg(F.min(F.struct("_us", "user_id")).alias("_f"))
-        .select("_win", F.col("_f._us").alias("_us"), F.col("_f.user_id").alias("user_id"), F.lit(1).alias("_new"))
+    firsts = v.groupBy("_win", "offset").agg(F.min(F.struct("ts", "user_id", "_sub")).alias("_f")).select("_win", "_f.*")
+    rows = v.drop("offset").withColumn("_new", F.lit(0)).unionByName(firsts.withColumn("_new", F.lit(1)), allowMissingColumns=True)
+    local = rows.withColumn("_run", F.sum("_new").over(Window.partitionBy("_win", "_sub").orderBy("ts", "user_id"))).where("_new = 0")
+
+    # a sub-window's running total holds for the next ones, up to and including the next that adds to it
+    by_sub = Window.partitionBy("_win").orderBy("_sub")
+    last = floor_div((F.col("_win") + 1) * size - 1, sub)
+    totals = firsts.groupBy("_win", "_sub").count().select(
+        "_win", "_sub", F.sum("count").over(by_sub).alias("_prior"), F.coalesce(F.lead("_sub").over(by_sub), last).alias("_until")
     )
-    marks = v.select("_win", "_us", "user_id", F.lit(0).alias("_new")).unionByName(firsts)
-    marked = marks.groupBy("_win", "_us", "user_id").agg(F.sum("_new").alias("_new")).withColumn(
-        "_sub", floor_div(F.col("_us"), sub)
-    )
-    within = Window.partitionBy("_win", "_sub").orderBy("_us", "user_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = marked.withColumn("_run", F.sum("_new").over(within))
-    subs = marked.groupBy("_win", "_sub").agg(F.sum("_new").alias("_tot"))
-    earlier = Window.partitionBy("_win").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-    subs = subs.withColumn("_prior", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
-    counts = local.join(subs, ["_win", "_sub"]).select(
-        "_win", "_us", "user_id", (F.col("_run") + F.col("_prior")).alias("visitors")
-    )
-    out = v.join(counts, ["_win", "_us", "user_id"])
-    return out.select(
+    totals = totals.where("_until > _sub").select("_win", F.explode(F.sequence(F.col("_sub") + 1, "_until")).alias("_sub"), "_prior")
+    return local.join(totals, ["_win", "_sub"], "left").select(
         F.timestamp_micros(F.col("_win") * F.lit(size)).alias("window_start"),
         F.timestamp_micros((F.col("_win") + 1) * F.lit(size)).alias("window_end"),
         "ts",
         "user_id",
         "item_id",
-        F.col("visitors").cast("long"),
+        (F.col("_run") + F.coalesce("_prior", F.lit(0))).cast("long").alias("visitors"),
     )
 
 
 def visitor_count_gap(views: DataFrame, size_s: float = HOUR, bits: int = DEFAULT_BITS) -> DataFrame:
-    """Exact visitors against bitmap visitors per window, and their difference."""
-    exact = unique_visitors(views, size_s).withColumnRenamed("visitors", "exact_visitors")
-    approx = bitmap_visitors(views, size_s, bits).withColumnRenamed("visitors", "bitmap_visitors")
-    joined = exact.join(approx, ["window_start", "window_end"])
-    return joined.select(
-        "window_start",
-        "window_end",
+    """Exact visitors against bitmap visitors per window, and their difference.
+
+    Users who share an offset are counted first, so the log is read once.
+    """
+    users = views.select(F.window("ts", f"{to_micros(size_s)} microseconds").alias("_w"), "user_id").distinct()
+    offsets = with_bitmap_offset(users, bits).groupBy("_w", "offset").agg(F.count("user_id").alias("_users"))
+    counts = offsets.groupBy("_w").agg(F.sum("_users").alias("exact_visitors"), F.count("offset").alias("bitmap_visitors"))
+    return counts.select(
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
         "exact_visitors",
         "bitmap_visitors",
         (F.col("exact_visitors") - F.col("bitmap_visitors")).alias("hidden"),
@@ -273,17 +263,30 @@ def repeat_visitors_daily(views: DataFrame, days: int = 7) -> DataFrame:
 
 
 def user_sessions(clicks: DataFrame, pause_s: float = 1800) -> DataFrame:
-    """Visits of each user: runs of events with no pause above ``pause_s``."""
-    events = with_previous(clicks, ["user_id"], [F.asc("ts")], ["ts"])
-    pause = micros("ts") - micros("prev_ts")
-    started = F.when(pause.isNull() | (pause > to_micros(pause_s)), F.col("ts"))
-    order = [F.asc("ts"), F.asc_nulls_last("started")]
-    visits = carry_forward_max(events.withColumn("started", started), ["user_id"], order, "started", "session_start")
-    return visits.groupBy("user_id", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count("*").alias("events"),
-        F.count_if(F.col("behavior") == PAGE_VIEW).alias("views"),
-        F.count_if(F.col("behavior") == "buy").alias("purchases"),
+    """Visits of each user: runs of events with no pause above ``pause_s``.
+
+    No visit can end and another start within a stretch of ``pause_s``, so events
+    are first added up per stretch; only these sums are put in order per user.
+    """
+    pause = to_micros(pause_s)
+    parts = clicks.groupBy("user_id", floor_div(micros("ts"), pause).alias("_stretch"), "item_id").agg(
+        F.min("ts").alias("_from"),
+        F.max("ts").alias("_to"),
+        F.count("*").alias("_events"),
+        F.count_if(F.col("behavior") == PAGE_VIEW).alias("_views"),
+        F.count_if(F.col("behavior") == "buy").alias("_purchases"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("_stretch")
+    stretches = parts.groupBy("user_id", "_stretch").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+    gap = micros("_from") - micros(F.lag("_to").over(in_order))
+    stretches = stretches.withColumn("_started", F.when(gap.isNull() | (gap > pause), F.col("_from")))
+    visits = stretches.select(F.col("user_id").alias("_user"), F.col("_stretch").alias("_at"), F.max("_started").over(in_order).alias("session_start"))
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("_stretch").eqNullSafe(F.col("_at"))
+    return parts.join(visits, same).groupBy("user_id", "session_start").agg(
+        F.max("_to").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.sum("_views").alias("views"),
+        F.sum("_purchases").alias("purchases"),
         F.count_distinct("item_id").alias("items"),
     )
 

@@ -1,5 +1,6 @@
 """Boundary cases on small hand-built logs (all rows made up for the tests)."""
 
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -82,6 +83,43 @@ def test_running_visitors_across_sub_windows(spark):
     assert [r.visitors for r in out] == [1, 2, 2, 3, 3]
 
 
+def test_running_visitors_equal_a_direct_count(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(1, 40), i, rng.choice([rng.randrange(7200), 3599, 3600])) for i in range(300)]
+    expected, seen = [], {}
+    for user, item, s in sorted(rows, key=lambda r: (r[2], r[0])):
+        offsets = seen.setdefault(s // 3600, set())
+        offsets.add(py_offset(user))
+        expected.append((ts(s), user, item, len(offsets)))
+    for sub_window_s in (60, 420, 3600):
+        out = traffic.bitmap_running_visitors(views(spark, rows), sub_window_s=sub_window_s)
+        got = [(r.ts, r.user_id, r.item_id, r.visitors) for r in out.collect()]
+        assert sorted(got) == sorted(expected)
+
+
+def test_hidden_visitors_share_an_offset(spark):
+    users = range(1, 60)
+    got = traffic.visitor_count_gap(views(spark, [(u, 1, u % 3) for u in users] * 2), bits=16).first()
+    offsets = len({py_offset(u, 16) for u in users})
+    assert (got.exact_visitors, got.bitmap_visitors, got.hidden) == (59, offsets, 59 - offsets)
+
+
+def test_sessions_equal_a_direct_walk(spark):
+    rng = random.Random(5)
+    rows = [(1, 1, 0), (1, 1, 1800), (1, 2, 3601), (2, 1, 1799), (2, 1, 1799), (2, 2, 3599), (2, 3, 5399)]
+    rows += [(rng.randrange(3, 9), rng.randrange(5), rng.randrange(0, 90_000, 100)) for _ in range(300)]
+    sessions = []
+    for user, item, s in sorted(rows, key=lambda r: (r[0], r[2])):
+        if not sessions or sessions[-1][0] != user or s - sessions[-1][2] > 1800:
+            sessions.append([user, s, s, []])
+        sessions[-1][2] = s
+        sessions[-1][3].append(item)
+    got = traffic.user_sessions(views(spark, rows)).collect()
+    assert sorted((r.user_id, r.session_start, r.session_end, r.events, r.views, r.purchases, r["items"]) for r in got) == [
+        (user, ts(first), ts(last), len(items), len(items), 0, len(set(items))) for user, first, last, items in sessions
+    ]
+
+
 def test_only_uninstalls_give_nothing(spark):
     ev = log(spark, MARKETING_LOG, [("d1", "UNINSTALL", "chirp", (T0 + 1) * 1000)])
     assert marketing.marketing_by_channel(ev).count() == 0
