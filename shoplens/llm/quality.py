@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ SPACES = " \t\n\v\f\r"
 FEATURES = 9
 TRAINING_DOCUMENTS = 2000  # labelled documents that the field is fitted on
 TRAINING_LINES = 32  # longer documents are cut into runs of so many lines for fitting
+PADDED_LINES = 1 << 17  # texts decoded together have no more lines, padding included
 MIN_WORDS = 50
 REPEATED_PERCENT = 50
 CONTENT_SHARE = 0.5
@@ -101,15 +102,22 @@ def line_features(text: str) -> np.ndarray:
     return np.array(rows, np.float64).reshape(-1, FEATURES + 1)
 
 
+def groups(texts: list[int], sizes: list[int]) -> Iterator[list[int]]:
+    """Texts of similar, rising sizes, few enough that padding stays under ``PADDED_LINES``; a longer text goes alone."""
+    start = 0
+    for end in range(1, len(texts) + 1):
+        if end == len(texts) or end - start == 64 or (end - start + 1) * sizes[end] > PADDED_LINES:
+            yield texts[start:end]
+            start = end
+
+
 def content_shares(texts: list[str], model: ChainModel) -> list[float]:
     """Share of each text's characters in lines labelled as content; 0 for texts without words."""
     lines = [line_features(t) for t in texts]
     order = [i for i, x in enumerate(lines) if len(x)]
     shares = [0.0] * len(texts)
     order.sort(key=lambda i: len(lines[i]))
-    # neighbours in length go together, so little is padded
-    for i in range(0, len(order), 64):
-        group = order[i : i + 64]
+    for group in groups(order, [len(lines[i]) for i in order]):
         x, lengths = padded([lines[j] for j in group])
         labels = viterbi(x[..., :FEATURES] @ model.weights, lengths, model.moves)
         content = (x[..., FEATURES] * (labels == 1)).sum(1) / x[..., FEATURES].sum(1)

@@ -65,3 +65,18 @@ def test_odd_rows(spark):
     varied = " ".join(f"word{i}" for i in range(80))
     assert quality.judged(spark.createDataFrame([(1, varied)], "doc_id long, text string"), model).first().kept
     assert quality.judged(df.limit(0), model).collect() == []
+
+
+def test_long_texts_are_decoded_alone(monkeypatch):
+    sizes = [1] * 70 + [5, 6, 40, 500]
+    monkeypatch.setattr(quality, "PADDED_LINES", 100)
+    found = list(quality.groups(list(range(len(sizes))), sizes))
+    assert [i for group in found for i in group] == list(range(len(sizes)))
+    assert all(len(group) == 1 or len(group) * sizes[group[-1]] <= 100 for group in found)
+    assert found[-2:] == [[72], [73]]
+
+    rng = np.random.default_rng(1)
+    model = quality.ChainModel(rng.normal(size=(quality.FEATURES, 2)), rng.normal(size=(2, 2)))
+    texts = ["\n".join(rng.choice(["Some words here.", "HOME | ABOUT", "12 34", ""], n)) for n in [0, 3, 300, 7, 40, 3]]
+    alone = [quality.content_shares([text], model)[0] for text in texts]
+    assert np.allclose(quality.content_shares(texts, model), alone)
