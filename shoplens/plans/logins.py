@@ -142,10 +142,12 @@ def _open_bursts(chunks: DataFrame, horizon_us: int, chunk_us: int) -> DataFrame
     return by_piece.select("user_id", "piece", F.inline("open")).where("chunk IS NOT NULL")
 
 
-def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s: float = CHUNK_S) -> DataFrame:
-    """Anchored bursts of at least two failures within ``horizon_s`` of the
-    first, with no other event between: user_id, first_fail_ts,
-    last_fail_ts, fails, msg.
+def openings(
+    events: DataFrame, horizon_s: float = HORIZON_S, chunk_s: float = CHUNK_S, singles_from: int | None = None
+) -> DataFrame:
+    """Every burst that a failure opens: user_id, anchor and last (microseconds),
+    fails, cancelled.  Bursts of a single failure may be missing, except those
+    opened at ``singles_from`` or later.
 
     A user's events are counted per moment first, so a chunk holds at most
     one entry per distinct time in ``chunk_s``, however fast the attack.  All
@@ -172,10 +174,23 @@ def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s:
     parts = entered.select("user_id", "chunk", F.inline(_parts_of_bursts(F.col("moments"), F.col("anchor"), horizon)))
     # single failures are dropped early unless their burst may reach into another chunk
     inside = floor_div(F.col("anchor"), chunk).eqNullSafe(floor_div(F.col("anchor") + horizon, chunk))
-    parts = parts.where(F.col("anchor").isNotNull() & ((F.col("fails") > 1) | ~inside))
-    bursts = parts.groupBy("user_id", "anchor").agg(
+    wanted = (F.col("fails") > 1) | ~inside
+    if singles_from is not None:
+        wanted |= F.col("anchor") >= singles_from
+    return parts.where(F.col("anchor").isNotNull() & wanted).groupBy("user_id", "anchor").agg(
         F.sum("fails").alias("fails"), F.max("last").alias("last"), F.bool_or("cancelled").alias("cancelled")
     )
+
+
+def login_fail_bursts(events: DataFrame, horizon_s: float = HORIZON_S, chunk_s: float = CHUNK_S) -> DataFrame:
+    """Anchored bursts of at least two failures within ``horizon_s`` of the
+    first, with no other event between: user_id, first_fail_ts,
+    last_fail_ts, fails, msg."""
+    return reported(openings(events, horizon_s, chunk_s), horizon_s)
+
+
+def reported(bursts: DataFrame, horizon_s: float = HORIZON_S) -> DataFrame:
+    """Those ``openings`` that are worth a warning."""
     prefix, suffix = BURST_TEXT.split("{n}")
     return bursts.where("fails > 1 AND NOT cancelled").select(
         "user_id",
