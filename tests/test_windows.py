@@ -36,3 +36,10 @@ def test_global_prefix_sums_without_keys(spark):
     df = spark.createDataFrame(rows(3), "k string, s long").select(F.timestamp_seconds("s").alias("ts"))
     got = sliding_counts(df, [], 3600, 5, method="prefix")
     assert got.agg(F.sum("count")).first()[0] == 400 * 720
+
+
+def test_overlapping_windows_are_not_shuffled(spark):
+    df = spark.createDataFrame(rows(4), "k string, s long").select("k", F.timestamp_seconds("s").alias("ts"))
+    plan = sliding_counts(df, ["k"], 3600, 300)._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("Generate explode(sequence(")]
+    assert "Exchange" not in above and "Aggregate" not in above
