@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.bitmap import DEFAULT_BITS, bitmap_offset
 from ..functions.time import floor_div, micros, to_micros, utc_day, utc_text
 from ..operators.sketches import frequent_items
-from ..operators.topk import top_n
+from ..operators.topk import top_counts, top_n
 from ..operators.windows import sliding_counts, tumbling_agg
 
 PAGE_VIEW = "pv"
@@ -46,7 +46,7 @@ def hot_items_ranked(
 ) -> DataFrame:
     """Top ``n`` items per sliding window by views (ties: lower item_id first)."""
     counts = item_view_counts(views, size_s, slide_s)
-    ranked = top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
+    ranked = top_counts(counts, ["window_end"], "views", "item_id", n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 
 

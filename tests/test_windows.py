@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.operators.topk import top_counts
 from shoplens.operators.windows import sliding_counts
 
 T0 = 1_748_736_000
@@ -43,3 +44,22 @@ def test_overlapping_windows_are_not_shuffled(spark):
     plan = sliding_counts(df, ["k"], 3600, 300)._jdf.queryExecution().executedPlan().toString()
     above = plan[: plan.index("Generate explode(sequence(")]
     assert "Exchange" not in above and "Aggregate" not in above
+
+
+def test_top_counts_are_the_exact_first_ones(spark):
+    rnd = random.Random(5)
+    # made-up counts with many ties, a group with few items and one without a name
+    data = [(g, i, rnd.randrange(1, 6)) for g, n in (("a", 900), ("b", 2), (None, 300)) for i in range(n)]
+    counts = spark.createDataFrame(data, "g string, item long, n long")
+    got = Counter(tuple(r) for r in top_counts(counts, ["g"], "n", "item", 3).select("g", "rank", "item", "n").collect())
+    want = Counter()
+    for g in ("a", "b", None):
+        best = sorted((-n, i) for h, i, n in data if h == g)[:3]
+        want.update((g, rank, i, -n) for rank, (n, i) in enumerate(best, 1))
+    assert got == want
+
+
+def test_top_counts_order_few_rows(spark):
+    counts = spark.range(20_000).select(F.lit("a").alias("g"), "id", (F.col("id") % 5000).alias("n")).coalesce(1)
+    plan = top_counts(counts, ["g"], "n", "id", 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" in plan[: plan.index("Range")] and "_least" in plan
