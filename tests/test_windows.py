@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.topk import top_counts
-from shoplens.operators.windows import sliding_counts
+from shoplens.operators.windows import sliding_counts, tumbling_agg
 
 T0 = 1_748_736_000
 
@@ -63,3 +63,11 @@ def test_top_counts_order_few_rows(spark):
     counts = spark.range(20_000).select(F.lit("a").alias("g"), "id", (F.col("id") % 5000).alias("n")).coalesce(1)
     plan = top_counts(counts, ["g"], "n", "id", 3)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftOuter" in plan[: plan.index("Range")] and "_least" in plan
+
+
+def test_tumbling_windows_are_grouped_by_number(spark):
+    df = spark.createDataFrame([("a", -1), ("a", 0), ("a", 3600), ("b", None)], "k string, s long")
+    counted = tumbling_agg(df.select("k", F.timestamp_seconds("s").alias("ts")), [], {"n": F.count("k")})
+    got = {(r.a, r.b, r.n) for r in counted.select(F.unix_seconds("window_start").alias("a"), F.unix_seconds("window_end").alias("b"), "n").collect()}
+    assert got == {(-3600, 0, 1), (0, 3600, 1), (3600, 7200, 1)}
+    assert "struct" not in counted._jdf.queryExecution().optimizedPlan().toString()
