@@ -14,7 +14,7 @@ from ..functions.bitmap import DEFAULT_BITS, bitmap_offset
 from ..functions.time import floor_div, micros, to_micros, utc_day, utc_text
 from ..operators.sketches import frequent_items
 from ..operators.topk import top_counts, top_n
-from ..operators.windows import sliding_counts, tumbling_agg
+from ..operators.windows import bounds_of_window, sliding_counts, tumbling_agg
 
 PAGE_VIEW = "pv"
 HOUR = 3600
@@ -160,12 +160,12 @@ def visitor_count_gap(views: DataFrame, size_s: float = HOUR, bits: int = DEFAUL
 
     Users who share an offset are counted first, so the log is read once.
     """
-    users = views.select(F.window("ts", f"{to_micros(size_s)} microseconds").alias("_w"), "user_id").distinct()
+    size = to_micros(size_s)
+    users = views.where("ts IS NOT NULL").select(floor_div(micros("ts"), size).alias("_w"), "user_id").distinct()
     offsets = with_bitmap_offset(users, bits).groupBy("_w", "offset").agg(F.count("user_id").alias("_users"))
     counts = offsets.groupBy("_w").agg(F.sum("_users").alias("exact_visitors"), F.count("offset").alias("bitmap_visitors"))
     return counts.select(
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
+        *bounds_of_window("_w", size),
         "exact_visitors",
         "bitmap_visitors",
         (F.col("exact_visitors") - F.col("bitmap_visitors")).alias("hidden"),
