@@ -14,7 +14,7 @@ from ..functions.bitmap import DEFAULT_BITS, bitmap_offset
 from ..functions.time import floor_div, micros, to_micros, utc_day, utc_text
 from ..operators.sketches import frequent_items
 from ..operators.topk import top_counts, top_n
-from ..operators.windows import bounds_of_window, sliding_counts, tumbling_agg
+from ..operators.windows import bounds_of_window, leading_counts, sliding_counts, tumbling_agg
 
 PAGE_VIEW = "pv"
 HOUR = 3600
@@ -45,7 +45,7 @@ def hot_items_ranked(
     views: DataFrame, n: int = 3, size_s: float = HOUR, slide_s: float = 300
 ) -> DataFrame:
     """Top ``n`` items per sliding window by views (ties: lower item_id first)."""
-    counts = item_view_counts(views, size_s, slide_s)
+    counts = leading_counts(views, [], "item_id", n, size_s, slide_s, count_col="views")
     ranked = top_counts(counts, ["window_end"], "views", "item_id", n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "views")
 

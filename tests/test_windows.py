@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators.topk import top_counts
-from shoplens.operators.windows import sliding_counts, tumbling_agg
+from shoplens.operators.topk import top_counts, top_n
+from shoplens.operators.windows import leading_counts, sliding_counts, tumbling_agg
 
 T0 = 1_748_736_000
 
@@ -71,3 +71,18 @@ def test_tumbling_windows_are_grouped_by_number(spark):
     got = {(r.a, r.b, r.n) for r in counted.select(F.unix_seconds("window_start").alias("a"), F.unix_seconds("window_end").alias("b"), "n").collect()}
     assert got == {(-3600, 0, 1), (0, 3600, 1), (3600, 7200, 1)}
     assert "struct" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_items_that_can_lead_are_counted_in_every_window(spark):
+    # made-up views: three busy items, many rare ones, and one that leads for a few minutes only
+    rows = [("g", i, 100 * s + i) for s in range(200) for i in (1, 2, 3) for _ in range(i)]
+    rows += [("g", 10 + i, (i * 37) % 20_000) for i in range(400)] + [("g", 5, 9000 + s % 50) for s in range(90)]
+    rows += [("h", i, i * 700) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, item long, s long").select("g", "item", F.timestamp_seconds("s").alias("ts"))
+    for groups in ([], ["g"]):
+        for size in (3600, 900, 1500):
+            few = leading_counts(df, groups, "item", 3, size, 300)
+            every = sliding_counts(df, [*groups, "item"], size, 300)
+            order = [F.desc("count"), F.asc("item")]
+            got, want = (Counter(map(tuple, top_n(c.select("window_end", *groups, "item", "count"), ["window_end", *groups], order, 3).collect())) for c in (few, every))
+            assert got == want and few.count() < every.count() / 2
