@@ -35,7 +35,8 @@ def habits(views: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
     items = saved(items)
     of_user = F.col("n") / F.sum("n").over(Window.partitionBy("user_id"))
-    own = saved(own.select("user_id", "item_id", of_user.alias("own")).join(items.select("item_id", "category_id"), "item_id"))
+    own = own.select("user_id", "item_id", "n").join(items, "item_id")
+    own = saved(own.select("user_id", "item_id", of_user.alias("own"), "category_id", "of_category", "of_all"))
     liked = own.groupBy("user_id", "category_id").agg(F.sum("own").alias("liked"))
     return own, saved(liked), items
 
@@ -49,7 +50,7 @@ def learn_weights(views: DataFrame, rounds: int = ROUNDS) -> Sequence[float]:
     known = pairs.join(items, "item_id").join(own.select("user_id").distinct(), "user_id", "left_semi")
     shares = (
         known.join(liked, ["user_id", "category_id"], "left")
-        .join(own.drop("category_id"), ["user_id", "item_id"], "left")
+        .join(own.select("user_id", "item_id", "own"), ["user_id", "item_id"], "left")
         .select(F.coalesce("own", F.lit(0.0)), F.coalesce(F.col("liked") * F.col("of_category"), F.lit(0.0)), "of_all")
         .toDF("a", "b", "c")
     )
@@ -79,17 +80,20 @@ def item_recommendations(views: DataFrame, n: int = 10) -> DataFrame:
     def score(liked: Column) -> Column:
         return category * F.coalesce(liked, F.lit(0.0)) * F.col("of_category") + popular * F.col("of_all")
 
-    seen = own.join(items.drop("category_id"), "item_id").join(liked, ["user_id", "category_id"])
+    seen = own.withColumn("liked", F.sum("own").over(Window.partitionBy("user_id", "category_id")))
     leaders = top_n(items, ["category_id"], [F.desc("of_all"), F.asc("item_id")], n).drop("rank")
     of_all = items.orderBy(F.desc("of_all"), F.asc("item_id")).limit(n).collect()
     everywhere = F.array(*(F.struct(F.lit(r.item_id).alias("item_id"), F.lit(popular * r.of_all).alias("score")) for r in of_all))
     candidates = seen.select("user_id", "item_id", (again * F.col("own") + score(F.col("liked"))).alias("score")).union(
         liked.join(leaders, "category_id").select("user_id", "item_id", score(F.col("liked")).alias("score"))
     )
+    if len(of_all) == n:
+        # everyone has n candidates at least as good as the last of these
+        candidates = candidates.where(F.col("score") >= popular * of_all[-1].of_all)
     if of_all:
         candidates = candidates.union(own.select("user_id").distinct().select("user_id", F.inline(everywhere)))
     # a candidate met in several ways counts with its full score, which is the largest
-    scored = candidates.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    scored = candidates.repartition("user_id").groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
     return top_n(scored, ["user_id"], [F.desc("score"), F.asc("item_id")], n).select("user_id", "rank", "item_id")
 
 

@@ -1,5 +1,7 @@
 """Recommendations: their form, their quality on the held-out day, and that they are exact and personal."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,10 @@ def test_few_items_and_a_single_day(spark):
     few = recommend.item_recommendations(views_of(spark, [(1, 7, 1, 0), (2, 8, None, 1)]))
     assert sorted(map(tuple, few.collect())) == [(1, 1, 7), (1, 2, 8), (2, 1, 8), (2, 2, 7)]
     assert recommend.item_recommendations(views_of(spark, [])).collect() == []
+
+
+def test_hopeless_candidates_are_dropped_before_users_are_gathered(spark):
+    rows = [(u, (u * i * i) % 40, (u * i * i) % 40 % 6, i % 3) for u in range(1, 30) for i in range(1, 9)]
+    plan = recommend.item_recommendations(views_of(spark, rows), 5)._jdf.queryExecution().optimizedPlan().toString()
+    gathered = plan[plan.index("RepartitionByExpression [user_id") :]
+    assert re.search(r"Filter .*>= \d", gathered)
