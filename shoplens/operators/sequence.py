@@ -7,6 +7,7 @@ attack into one task.  These operators partition by key *and* a time bucket
 and repair the first row of each bucket from a small per-bucket summary:
 the last row of the key's previous non-empty bucket, found with a window
 over that key's buckets (one row per bucket, bounded by the time span).
+Where only a recent predecessor matters, ``with_recent`` does without that.
 """
 
 from __future__ import annotations
@@ -56,6 +57,31 @@ def with_previous(
     return joined.select(*[c for c in df.columns if c not in helpers], *fixed)
 
 
+def with_recent(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    carry: list[str],
+    within_s: float,
+    ts: str = "ts",
+    bucket_s: float = DEFAULT_BUCKET_S,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """``with_previous`` where only rows at most ``within_s`` before count; an
+    earlier one may be given or left out.
+
+    The last rows of a bucket go along into the next one, so rows are dealt out
+    and put in order once, without a join."""
+    bucket, within = to_micros(max(bucket_s, within_s)), to_micros(within_s)
+    own = floor_div(micros(ts), bucket)
+    both = F.array(F.struct(own.alias("_b"), F.lit(False).alias("_again")), F.struct((own + 1).alias("_b"), F.lit(True).alias("_again")))
+    near_end = F.coalesce(micros(ts) + within >= (own + 1) * bucket, F.lit(False))
+    dealt = df.select("*", F.inline(F.slice(both, F.lit(1), F.when(near_end, 2).otherwise(1))))
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    found = dealt.select(*df.columns, "_again", *[F.lag(c).over(w).alias(prefix + c) for c in carry])
+    return found.where(~F.col("_again")).drop("_again")
+
+
 def carry_forward_max(
     df: DataFrame,
     keys: list[str],

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import floor_div, micros, to_micros, utc_day
 from ..operators.components import components
-from ..operators.sequence import carry_forward_max, with_previous
+from ..operators.sequence import carry_forward_max, with_previous, with_recent
 from ..operators.windows import tumbling_agg
 from ..sources.sinks import ensure_checkpoint_dir, saved
 
@@ -52,7 +52,7 @@ def _fmt_seconds(horizon_s: float) -> str:
 def login_fail_pairs(events: DataFrame, horizon_s: float = HORIZON_S) -> DataFrame:
     """Neighbouring failures of one user less than ``horizon_s`` apart:
     user_id, first_fail_ts, last_fail_ts, msg."""
-    prev = with_previous(events, ["user_id"], _order("ip"), ["event_type", "ts"])
+    prev = with_recent(events, ["user_id"], _order("ip"), ["event_type", "ts"], horizon_s)
     gap = micros("ts") - micros("prev_ts")
     hits = prev.where(
         (F.col("event_type") == FAIL) & (F.col("prev_event_type") == FAIL) & (gap < to_micros(horizon_s))
@@ -69,7 +69,7 @@ def login_fail_pairs_by_ip(events: DataFrame, horizon_s: float = HORIZON_S) -> D
     """Neighbouring failures from one client address, whatever the accounts:
     ip, first_fail_ts, last_fail_ts, first_user_id, second_user_id, msg."""
     with_ip = events.where(F.col("ip").isNotNull())
-    prev = with_previous(with_ip, ["ip"], _order("user_id"), ["event_type", "ts", "user_id"])
+    prev = with_recent(with_ip, ["ip"], _order("user_id"), ["event_type", "ts", "user_id"], horizon_s)
     gap = micros("ts") - micros("prev_ts")
     hits = prev.where(
         (F.col("event_type") == FAIL) & (F.col("prev_event_type") == FAIL) & (gap < to_micros(horizon_s))

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.sequence import carry_forward_max, with_previous
+from shoplens.operators.sequence import carry_forward_max, with_previous, with_recent
 
 T0 = 1_748_736_000
 
@@ -37,3 +37,18 @@ def test_carry_forward_equals_running_max(spark):
     want = df.withColumn("carried", F.max("x").over(w))
     cols = ["k", "v", "ts", "carried"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
+
+
+def test_recent_rows_are_found_in_one_pass(spark):
+    df = events(spark, 13)
+    order = [F.asc("ts"), F.asc("v")]
+    found = with_recent(df, ["k"], order, ["v", "ts"], 60, bucket_s=600)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("k", "v", "ts", F.lag("v").over(w).alias("prev_v"), F.lag("ts").over(w).alias("prev_ts"))
+
+    def near(rows):
+        return sorted(map(tuple, rows.where("prev_ts >= ts - INTERVAL 60 SECONDS").select(*want.columns).collect()), key=str)
+
+    assert near(found) == near(want) and found.count() == df.count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
