@@ -10,12 +10,10 @@ Events of a key are taken in (time, failures first, tie column) order.
   deadline (or input ends) a burst of at least two failures is reported.
 
 Bursts are anchored and never overlap, so where one starts depends on those
-before it.  That reaches back only to the start of a *piece*: a run of
-failures with no gap above the horizon, plus the event that ends it.  Pieces
-are found with bucketed window functions, counted per moment and cut into
-hour chunks.  Chunks are walked with higher-order functions, all at once: a
-chunk first says which burst is open at its end for each way of entering it,
-and following these summaries tells every chunk how it is entered.
+before it.  A user's events are counted per moment and cut into hour chunks,
+which are walked with higher-order functions, all at once: a chunk whose events
+reach up to its end first says which burst is open there for each way of
+entering it, and following these summaries tells every chunk how it is entered.
 """
 
 from __future__ import annotations
@@ -25,9 +23,9 @@ from pyspark.sql import functions as F
 
 from ..functions.time import floor_div, micros, to_micros, utc_day
 from ..operators.components import components
-from ..operators.sequence import carry_forward_max, with_previous, with_recent
+from ..operators.sequence import carry_forward_max, with_recent
 from ..operators.windows import tumbling_agg
-from ..sources.sinks import ensure_checkpoint_dir, saved
+from ..sources.sinks import saved
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -88,10 +86,15 @@ CHUNK_S = 3600
 PART_TYPE = "array<struct<anchor:bigint,fails:bigint,last:bigint,cancelled:boolean>>"
 
 
-def _last_anchor(moments: Column, anchor: Column, horizon_us: int) -> Column:
-    """The burst that is open after ``moments`` if the one at ``anchor`` was open before."""
-    fails = F.filter(moments, lambda x: x["fails"] > 0)
-    return F.aggregate(fails, anchor, lambda a, x: F.when(x["us"] > a + F.lit(horizon_us), x["us"]).otherwise(a))
+def _last_anchor(moments: Column, opened: Column, horizon_us: int) -> Column:
+    """The burst that is open after ``moments`` if one opens at ``opened``; NULL if it was cancelled."""
+
+    def step(anchor: Column, x: Column) -> Column:
+        opens = (x["fails"] > 0) & F.coalesce(x["us"] > anchor + F.lit(horizon_us), F.lit(True))
+        now = F.when(opens, x["us"]).otherwise(anchor)
+        return F.when(x["other"] & (x["us"] <= now + F.lit(horizon_us)), F.lit(None).cast("long")).otherwise(now)
+
+    return F.aggregate(F.filter(moments, lambda x: x["us"] >= opened), opened, step)
 
 
 def _parts_of_bursts(moments: Column, anchor: Column, horizon_us: int) -> Column:
@@ -102,7 +105,7 @@ def _parts_of_bursts(moments: Column, anchor: Column, horizon_us: int) -> Column
 
     def step(acc: Column, x: Column) -> Column:
         now = acc["now"]
-        within = F.coalesce(x["us"] <= now["anchor"] + F.lit(horizon_us), F.lit(False))
+        within = ~now["cancelled"] & F.coalesce(x["us"] <= now["anchor"] + F.lit(horizon_us), F.lit(False))
         last = F.when(x["fails"] > 0, x["us"]).otherwise(now["last"])
         joined = part(now["anchor"], now["fails"] + x["fails"], last, now["cancelled"] | x["other"])
         opens = ~within & (x["fails"] > 0)
@@ -114,8 +117,19 @@ def _parts_of_bursts(moments: Column, anchor: Column, horizon_us: int) -> Column
     return F.aggregate(moments, start, step, lambda acc: F.array_append(acc["done"], acc["now"]))
 
 
+def _chunks_of_moments(events: DataFrame, chunk_us: int) -> DataFrame:
+    """``(user_id, chunk, moments)``: per distinct time its failures, and whether another event follows them."""
+    is_fail = F.coalesce(F.col("event_type") == FAIL, F.lit(False))
+    moments = events.groupBy("user_id", micros("ts").alias("us")).agg(
+        F.count_if(is_fail).alias("fails"), F.bool_or(~is_fail).alias("other")
+    )
+    return moments.groupBy("user_id", floor_div(F.col("us"), chunk_us).alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("us", "fails", "other"))).alias("moments")
+    )
+
+
 def _open_bursts(chunks: DataFrame, horizon_us: int, chunk_us: int) -> DataFrame:
-    """``(user_id, piece, chunk, anchor)``: the burst open when a piece enters its second and later chunks.
+    """``(user_id, chunk, anchor)``: the burst open when a user enters a chunk from a busy one before it.
 
     The first burst that opens in a chunk does so within the horizon of the
     chunk's start, or at the first failure after that.  Each chunk says where
@@ -128,18 +142,22 @@ def _open_bursts(chunks: DataFrame, horizon_us: int, chunk_us: int) -> DataFrame
     early = F.filter(times, lambda us: us < start + horizon_us)
     openings = F.slice(times, 1, F.size(early) + 1)
     leads = F.transform(openings, lambda us: F.struct(us.alias("us"), _last_anchor(F.col("moments"), us, horizon_us).alias("anchor")))
-    summaries = going_on.select("user_id", "piece", F.struct("chunk", leads.alias("leads")).alias("summary"))
+    other = F.get(F.filter("moments", lambda x: x["other"]), F.lit(0))["us"]
+    summaries = going_on.select("user_id", F.struct("chunk", leads.alias("leads"), other.alias("other")).alias("summary"))
 
     def follow(acc: Column, x: Column) -> Column:
-        anchor = F.element_at(acc, -1)["anchor"]
-        reached = F.filter(x["leads"], lambda lead: F.coalesce(lead["us"] > anchor + F.lit(horizon_us), F.lit(True)))
-        after = F.coalesce(F.get(reached, F.lit(0))["anchor"], anchor)
+        before = F.element_at(acc, -1)
+        anchor = F.when(before["chunk"] == x["chunk"], before["anchor"])
+        cancelled = F.coalesce(x["other"] <= anchor + F.lit(horizon_us), F.lit(False))
+        over = F.when(cancelled, x["other"]).otherwise(anchor + F.lit(horizon_us))
+        reached = F.filter(x["leads"], lambda lead: F.coalesce(lead["us"] > over, F.lit(True)))
+        after = F.when(F.size(reached) > 0, F.get(reached, F.lit(0))["anchor"]).when(~cancelled, anchor)
         return F.array_append(acc, F.struct((x["chunk"] + 1).alias("chunk"), after.alias("anchor")))
 
     nothing = F.array(F.struct(F.lit(None).cast("long").alias("chunk"), F.lit(None).cast("long").alias("anchor")))
     followed = F.aggregate(F.sort_array(F.collect_list("summary")), nothing, follow)
-    by_piece = summaries.groupBy("user_id", "piece").agg(followed.alias("open"))
-    return by_piece.select("user_id", "piece", F.inline("open")).where("chunk IS NOT NULL")
+    by_user = summaries.groupBy("user_id").agg(followed.alias("open"))
+    return by_user.select("user_id", F.inline("open")).where("anchor IS NOT NULL")
 
 
 def openings(
@@ -154,23 +172,9 @@ def openings(
     chunks are walked side by side, in the same few Spark jobs however long
     the attack."""
     horizon = to_micros(horizon_s)
-    chunk = max(to_micros(chunk_s), horizon)  # a piece then never skips a chunk
-    order = _order("ip")
-    seq = with_previous(events.select("user_id", "ip", "event_type", "ts"), ["user_id"], order, ["event_type", "ts"])
-    is_fail = F.coalesce(F.col("event_type") == FAIL, F.lit(False))
-    follows = F.col("prev_event_type").eqNullSafe(F.lit(FAIL)) & ((micros("ts") - micros("prev_ts")) <= horizon)
-    marked = seq.withColumn("_start_us", F.when(is_fail & ~follows, micros("ts")))
-    pieces = carry_forward_max(marked, ["user_id"], [*order, F.asc_nulls_last("_start_us")], "_start_us", "piece")
-    # A piece holds its failures and the other event that follows within the horizon, if any.
-    moments = pieces.where(is_fail | follows).groupBy("user_id", "piece", micros("ts").alias("us")).agg(
-        F.count_if(is_fail).alias("fails"), F.bool_or(~is_fail).alias("other")
-    )
-    chunks = moments.groupBy("user_id", "piece", floor_div(F.col("us"), chunk).alias("chunk")).agg(
-        F.sort_array(F.collect_list(F.struct("us", "fails", "other"))).alias("moments")
-    )
-    ensure_checkpoint_dir(events.sparkSession)
-    chunks = chunks.checkpoint()  # read twice below
-    entered = chunks.join(_open_bursts(chunks, horizon, chunk), ["user_id", "piece", "chunk"], "left")
+    chunk = max(to_micros(chunk_s), horizon)  # a burst then never skips a chunk
+    chunks = saved(_chunks_of_moments(events, chunk))  # read twice below
+    entered = chunks.join(_open_bursts(chunks, horizon, chunk), ["user_id", "chunk"], "left")
     parts = entered.select("user_id", "chunk", F.inline(_parts_of_bursts(F.col("moments"), F.col("anchor"), horizon)))
     # single failures are dropped early unless their burst may reach into another chunk
     inside = floor_div(F.col("anchor"), chunk).eqNullSafe(floor_div(F.col("anchor") + horizon, chunk))

@@ -38,3 +38,27 @@ def test_attacks_over_many_chunks(spark, chunk_s):
         for r in logins.login_fail_bursts(events, chunk_s=chunk_s).collect()
     ]
     assert sorted(got) == walk(rows)
+
+
+@pytest.mark.parametrize("chunk_s", [2, 7])
+def test_successes_around_the_ends_of_chunks(spark, chunk_s):
+    rnd = random.Random(chunk_s)
+    # made-up sign-ins: short lives of many users, each with its own mix of failures and successes
+    rows = [
+        (user, None, "fail" if rnd.random() < user % 10 / 10 else "success", BASE + rnd.randrange(30))
+        for user in range(300)
+        for _ in range(rnd.randrange(2, 25))
+    ]
+    events = typed(LOGIN_LOG, spark.createDataFrame(rows, LOGIN_LOG.schema))
+    bursts = logins.login_fail_bursts(events, chunk_s=chunk_s)
+    got = [(r.user_id, int(r.first_fail_ts.timestamp()), int(r.last_fail_ts.timestamp()), r.fails) for r in bursts.collect()]
+    assert sorted(got) == walk(rows)
+
+
+def test_events_are_counted_per_moment_before_they_are_put_in_order(spark):
+    # made-up sign-ins of one user, many in the same second
+    rows = [(1, None, "fail", BASE + s // 50) for s in range(500)] + [(1, None, "success", BASE + 3)]
+    chunks = logins._chunks_of_moments(typed(LOGIN_LOG, spark.createDataFrame(rows, LOGIN_LOG.schema)), 3_600_000_000)
+    assert [(m.fails, m.other) for m in chunks.first().moments] == [(50, s == 3) for s in range(10)]
+    plan = chunks._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
