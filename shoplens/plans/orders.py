@@ -102,7 +102,12 @@ def _status_rows(firsts: DataFrame, limit_s: float, grace_s: float) -> DataFrame
 
 def order_pay_status(orders: DataFrame, limit_s: float = LIMIT_S, grace_s: float = GRACE_S) -> DataFrame:
     """Status rows per order: order_id, msg, output ('main' or 'side')."""
-    rows = _status_rows(first_create_and_pay(orders), limit_s, grace_s)
+    return statuses(first_create_and_pay(orders), limit_s, grace_s)
+
+
+def statuses(firsts: DataFrame, limit_s: float = LIMIT_S, grace_s: float = GRACE_S) -> DataFrame:
+    """``order_pay_status`` from each order's first creation and payment."""
+    rows = _status_rows(firsts, limit_s, grace_s)
     return rows.select("order_id", F.col("_s.msg").alias("msg"), F.col("_s.output").alias("output"))
 
 

@@ -86,3 +86,20 @@ def test_hot_items_accept_views_up_to_a_minute_late(spark, scratch_dir):
     )
     window = got.where(f"window_end = timestamp_seconds({T0 + 3600})").orderBy("rank").collect()
     assert [(r.item_id, r.views) for r in window] == [(7, 2), (9, 1)]
+
+
+def test_order_statuses_written_before_settle_what_repeated_events_mean(spark, scratch_dir):
+    # made-up orders, each with an event repeated after its status was written
+    chunks = [
+        [(1, "create", "", T0), (2, "pay", "b", T0), (3, "create", "", T0 + 1), (3, "pay", "c", T0 + 2)],
+        [(9, "create", "", T0 + 2000)],
+        [(1, "create", "", T0 + 3000), (2, "pay", "b", T0 + 3001), (3, "create", "", T0 + 3002)],
+        [(1, "pay", "a", T0 + 3100), (2, "create", "", T0 + 3101), (9, "pay", "i", T0 + 3102)],
+        [(-1, "pay", "~end~", FAR)],
+    ]
+    got = feed_and_run(spark, ORDER_LOG, chunks, jobs.start_order_pay_status, scratch_dir)
+    batch = orders.order_pay_status(typed(ORDER_LOG, spark.createDataFrame(sum(chunks[:-1], []), ORDER_LOG.schema)))
+    found = Counter(map(tuple, got.where("order_id != -1").select("order_id", "msg", "output").collect()))
+    assert found == Counter(map(tuple, batch.collect())) and len(found) == 7
+    # one folder for each micro-batch, and no record of an order beside them
+    assert os.listdir(os.path.join(scratch_dir, "ck", "kept")) and not os.path.exists(os.path.join(scratch_dir, "ck", "state"))
